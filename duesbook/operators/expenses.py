@@ -38,30 +38,35 @@ def category_total(
     )
 
 
-def expense_share(expenses: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Each category's percentage of its society's spending in the period.
+def ranked_shares(expenses: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Per society and category: total, rank (1..n by total descending, ties by
+    name) and percentage share, from a single pass over the ledger.
 
     ``share_text`` prints one decimal with ties going to the even digit of the
-    double's exact value (6.25 prints as ``6.2%``).
+    double's exact value (6.25 prints as ``6.2%``); shares of a zero total are 0.
     """
     s = expense_summary(expenses, period)
     soc_total = F.sum("total_amount").over(Window.partitionBy("society_id"))
     pct = F.when(
         soc_total == 0, F.lit(0.0)
     ).otherwise(F.col("total_amount").cast("double") / soc_total.cast("double") * 100.0)
+    w = Window.partitionBy("society_id").orderBy(F.desc("total_amount"), F.asc("expense_type"))
     return s.select(
         "society_id", "expense_type", F.col("total_amount").alias("total"),
-        pct.alias("share_pct"),
+        F.row_number().over(w).cast("bigint").alias("rank"), pct.alias("share_pct"),
     ).withColumn("share_text", F.concat(one_decimal(F.col("share_pct")), F.lit("%")))
 
 
+def expense_share(expenses: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Each category's percentage of its society's spending in the period."""
+    return ranked_shares(expenses, period).select(
+        "society_id", "expense_type", "total", "share_pct", "share_text"
+    )
+
+
 def expense_rank(expenses: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Number categories 1..n per society by total descending, ties by name."""
-    w = Window.partitionBy("society_id").orderBy(F.desc("total_amount"), F.asc("expense_type"))
-    return expense_summary(expenses, period).select(
-        "society_id", "expense_type", F.col("total_amount").alias("total"),
-        F.row_number().over(w).cast("bigint").alias("rank"),
-    )
+    return ranked_shares(expenses, period).select("society_id", "expense_type", "total", "rank")
 
 
 def expense_month_over_month(expenses: DataFrame) -> DataFrame:

@@ -166,3 +166,97 @@ def rejected_expenses(raw: DataFrame) -> DataFrame:
         F.col("r_month").alias("raw_month"),
         F.col("r_amount").alias("raw_amount"),
     )
+
+
+# DuckDB statement of the dues cleaning over a view ``dues_rows``; tests run
+# it beside :func:`clean_dues` as an independent statement of the same rules.
+_D_WS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+_D_TOKENS = "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
+
+
+def _d_cell(c: str) -> str:
+    return f"(CASE WHEN {c} IN ({_D_TOKENS}) THEN NULL ELSE {c} END)"
+
+
+def _d_strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_D_WS}+|{_D_WS}+$', '', 'g')"
+
+
+def _d_month(c: str) -> str:
+    s = _d_strip(_d_cell(c))
+    pat = f"'^([A-Za-z]+)[{_D_WS[1:-1]}_]([0-9]{{4}})$'"
+    words = (
+        "CASE lower(regexp_extract(s, {p}, 1)) "
+        "WHEN 'jan' THEN 'Jan' WHEN 'january' THEN 'Jan' WHEN 'feb' THEN 'Feb' WHEN 'february' THEN 'Feb' "
+        "WHEN 'mar' THEN 'March' WHEN 'march' THEN 'March' WHEN 'apr' THEN 'April' WHEN 'april' THEN 'April' "
+        "WHEN 'may' THEN 'May' WHEN 'jun' THEN 'June' WHEN 'june' THEN 'June' WHEN 'jul' THEN 'July' "
+        "WHEN 'july' THEN 'July' WHEN 'aug' THEN 'Aug' WHEN 'august' THEN 'Aug' WHEN 'sep' THEN 'Sep' "
+        "WHEN 'sept' THEN 'Sep' WHEN 'september' THEN 'Sep' WHEN 'oct' THEN 'Oct' WHEN 'october' THEN 'Oct' "
+        "WHEN 'nov' THEN 'Nov' WHEN 'november' THEN 'Nov' WHEN 'dec' THEN 'Dec' WHEN 'december' THEN 'Dec' END"
+    ).format(p=pat)
+    return (
+        f"(SELECT CASE WHEN regexp_matches(s, {pat}) AND ({words}) IS NOT NULL "
+        f"THEN ({words}) || '_' || regexp_extract(s, {pat}, 2) ELSE s END FROM (SELECT {s} AS s))"
+    )
+
+
+def _d_money(c: str) -> str:
+    return f"COALESCE(TRY_CAST({_d_strip(_d_cell(c))} AS DECIMAL(18,2)), 0)"
+
+
+def _d_date(c: str) -> str:
+    s = _d_strip(_d_cell(c))
+    return (
+        f"(SELECT CASE "
+        f"WHEN regexp_matches(s, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') "
+        f"THEN try_strptime(s, '%Y-%m-%d %H:%M:%S') "
+        f"WHEN regexp_matches(s, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN try_strptime(s, '%Y-%m-%d') "
+        f"WHEN regexp_matches(s, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$') THEN try_strptime(s, '%m/%d/%Y') "
+        f"WHEN regexp_matches(s, '^[0-9]+$') AND TRY_CAST(s AS DECIMAL(20,0)) <= 2958465 "
+        f"THEN CAST(DATE '1899-12-30' + CAST(s AS INTEGER) AS TIMESTAMP) END FROM (SELECT {s} AS s))"
+    )
+
+
+def _d_flat(c: str) -> str:
+    d = f"TRY_CAST({_d_strip(_d_cell(c))} AS DECIMAL(38,6))"
+    return f"(SELECT CASE WHEN d = floor(d) THEN TRY_CAST(d AS BIGINT) END FROM (SELECT {d} AS d))"
+
+
+def _d_latest(table: str) -> str:
+    return (
+        f"(SELECT DISTINCT r.* FROM {table} r JOIN ("
+        f" SELECT workbook, arg_max(load_id, (loaded_at, load_id)) AS load_id FROM {table} GROUP BY workbook"
+        f") l USING (workbook, load_id))"
+    )
+
+
+CLEAN_DUES_SQL = f"""
+SELECT society_id, workbook, load_id, sheet_row, month, date, flat_number, name, amount,
+       late_charges, upper(name) = 'NA' AS is_vacant, amount > 0 AS is_paid,
+       TRY_CAST(NULLIF(regexp_extract(month, '_([0-9]{{4}})$', 1), '') AS BIGINT) AS year
+FROM (
+  SELECT society_id, workbook, load_id, sheet_row,
+         {_d_month('month')} AS month,
+         {_d_date('date')} AS date,
+         {_d_flat('flat_number')} AS flat_number,
+         {_d_strip("COALESCE(" + _d_cell('name') + ", 'NA')")} AS name,
+         {_d_money('amount')} AS amount,
+         {_d_money('late_charges')} AS late_charges
+  FROM {_d_latest('dues_rows')}
+) WHERE month IS NOT NULL AND flat_number IS NOT NULL
+"""
+
+CLEAN_EXPENSES_SQL = f"""
+SELECT society_id, workbook, load_id, sheet_row, month, date, expense_type, details, amount, spend_by,
+       TRY_CAST(NULLIF(regexp_extract(month, '_([0-9]{{4}})$', 1), '') AS BIGINT) AS year
+FROM (
+  SELECT society_id, workbook, load_id, sheet_row,
+         {_d_month('month')} AS month,
+         {_d_date('date')} AS date,
+         {_d_strip("COALESCE(" + _d_cell('expense_type') + ", 'Other')")} AS expense_type,
+         {_d_strip("COALESCE(" + _d_cell('details') + ", '')")} AS details,
+         {_d_money('amount')} AS amount,
+         {_d_strip("COALESCE(" + _d_cell('spend_by') + ", '')")} AS spend_by
+  FROM {_d_latest('expense_rows')}
+) WHERE month IS NOT NULL
+"""

@@ -268,3 +268,42 @@ def tool_call_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
         "call_id", "society_id", "tool_name", "valid", "error", "month", "year",
         "flat_number", "period_kind",
     )
+
+
+# ---------------------------------------------------------------- reports
+
+
+def _shared(df: DataFrame) -> DataFrame:
+    """Materialise a ledger read by several branches of one report plan, so it
+    is cleaned once; the copy lives in the session's checkpoint folder."""
+    return df.checkpoint(eager=True)
+
+
+def pending_report_month(
+    spark: SparkSession, data_dir: str, month: str | None = "march 2024",
+    generated_at: str = "2026-01-01 00:00:00",
+) -> DataFrame:
+    from duesbook.plans import reports
+
+    return reports.pending_report_month(_shared(_dues(spark, data_dir)), month, generated_at)
+
+
+def pending_report_year(
+    spark: SparkSession, data_dir: str, year: int = 2024, rate: int = 1000,
+    generated_at: str = "2026-01-01 00:00:00",
+) -> DataFrame:
+    from duesbook.plans import reports
+
+    return reports.pending_report_year(_shared(_dues(spark, data_dir)), year, rate, generated_at)
+
+
+def balance_report(
+    spark: SparkSession, data_dir: str, month: str | None = None, year: int | None = 2024,
+    generated_at: str = "2026-01-01 00:00:00",
+) -> DataFrame:
+    from duesbook.plans import reports
+
+    return reports.balance_report(
+        _shared(_dues(spark, data_dir)), _shared(_expenses(spark, data_dir)), Period(month, year),
+        generated_at,
+    )
