@@ -307,3 +307,26 @@ def balance_report(
         _shared(_dues(spark, data_dir)), _shared(_expenses(spark, data_dir)), Period(month, year),
         generated_at,
     )
+
+
+# ---------------------------------------------------------------- streams
+
+
+def dues_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the dues rows as a stream into a ledger table; return its snapshot."""
+    from duesbook.streaming import ledgers
+
+    base = S.job_dir(spark, "dues-stream")
+    stream = tables.read_stream(spark, data_dir, "dues_rows")
+    ledgers.ingest_dues_stream(stream, base + "/table", base + "/checkpoint")
+    return ledgers.dues_snapshot(spark, base + "/table")
+
+
+def expense_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the expense rows as a stream into a ledger table; return its snapshot."""
+    from duesbook.streaming import ledgers
+
+    base = S.job_dir(spark, "expense-stream")
+    stream = tables.read_stream(spark, data_dir, "expense_rows")
+    ledgers.ingest_expenses_stream(stream, base + "/table", base + "/checkpoint")
+    return ledgers.expenses_snapshot(spark, base + "/table")

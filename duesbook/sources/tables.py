@@ -101,3 +101,15 @@ def read_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_reply_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reply_chunks")
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read one raw table of ``data_dir`` as a stream of its files, in file order.
+
+    New files dropped into the folder under the table's name are picked up as
+    they arrive; each micro-batch takes at most ``files_per_batch`` files.
+    """
+    r = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    if files_per_batch:
+        r = r.option("maxFilesPerTrigger", files_per_batch)
+    return r.parquet(data_dir)
