@@ -330,3 +330,70 @@ def expense_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = tables.read_stream(spark, data_dir, "expense_rows")
     ledgers.ingest_expenses_stream(stream, base + "/table", base + "/checkpoint")
     return ledgers.expenses_snapshot(spark, base + "/table")
+
+
+def incremental_dues_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the dues ledger table up to date with every delivery file not yet
+    merged, one file per batch, then return the snapshot.  Progress is kept in
+    the run's checkpoint folder, so a rerun resumes after the last merged file."""
+    from duesbook.streaming import ledgers
+
+    base = S.job_dir(spark, "dues-refresh")
+    stream = tables.read_stream(spark, data_dir, "dues_rows", files_per_batch=1)
+    ledgers.ingest_dues_stream(stream, base + "/table", base + "/checkpoint")
+    return ledgers.dues_snapshot(spark, base + "/table")
+
+
+def incremental_expense_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental refresh of the expense ledger table, as for dues."""
+    from duesbook.streaming import ledgers
+
+    base = S.job_dir(spark, "expense-refresh")
+    stream = tables.read_stream(spark, data_dir, "expense_rows", files_per_batch=1)
+    ledgers.ingest_expenses_stream(stream, base + "/table", base + "/checkpoint")
+    return ledgers.expenses_snapshot(spark, base + "/table")
+
+
+def thread_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep thread histories current from the message stream; return the latest rows."""
+    from duesbook.streaming import derived
+
+    base = S.job_dir(spark, "thread-stream")
+    updates = derived.thread_history_updates(tables.read_stream(spark, data_dir, "messages"))
+    derived.run_changelog(updates, base + "/table", base + "/checkpoint")
+    return derived.latest_rows(spark, base + "/table", ["thread_id"]).select("thread_id", "messages")
+
+
+def assemble_replies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep assembled replies current from the reply-piece stream."""
+    from duesbook.streaming import derived
+
+    base = S.job_dir(spark, "reply-stream")
+    updates = derived.reply_updates(tables.read_stream(spark, data_dir, "reply_chunks"))
+    derived.run_changelog(updates, base + "/table", base + "/checkpoint")
+    return derived.latest_rows(spark, base + "/table", ["thread_id", "turn"]).select(
+        "thread_id", "turn", "reply", "chunks"
+    )
+
+
+def balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every society's balance grid current from both ledger streams."""
+    from duesbook.streaming import derived, ledgers
+
+    base = S.job_dir(spark, "balance-stream")
+    job = derived.BalanceStream(base)
+    stream = derived.tag_ledgers(
+        tables.read_stream(spark, data_dir, "dues_rows"), tables.read_stream(spark, data_dir, "expense_rows")
+    )
+    ledgers.run_stream(stream, job.on_batch, base + "/checkpoint")
+    return job.result(spark)
+
+
+def pending_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every year's arrears list current from the dues stream."""
+    from duesbook.streaming import derived, ledgers
+
+    base = S.job_dir(spark, "pending-stream")
+    job = derived.PendingYearStream(base)
+    ledgers.run_stream(tables.read_stream(spark, data_dir, "dues_rows"), job.on_batch, base + "/checkpoint")
+    return job.result(spark)
