@@ -397,3 +397,54 @@ def pending_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = derived.PendingYearStream(base)
     ledgers.run_stream(tables.read_stream(spark, data_dir, "dues_rows"), job.on_batch, base + "/checkpoint")
     return job.result(spark)
+
+
+# ---------------------------------------------------------------- tools and bulk reports
+
+
+def _bound_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    from duesbook.operators.tools import tool_call_arguments as bind
+
+    return bind(tables.read_tool_calls(spark, data_dir))
+
+
+def answer_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every logged tool call against its society's cleaned ledgers and
+    write the answers to a table in a fresh job folder; return the table."""
+    from duesbook.plans import answers
+
+    out = S.job_dir(spark, "tool-answers")
+    ans = answers.answer_tool_calls(
+        _bound_calls(spark, data_dir), _shared(_dues(spark, data_dir)), _shared(_expenses(spark, data_dir))
+    )
+    ans.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def pending_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every society's pending workbooks (each month label and year)."""
+    from duesbook.plans import answers
+
+    out = S.job_dir(spark, "pending-workbooks")
+    man = answers.pending_report_workbooks(_shared(_dues(spark, data_dir)), out)
+    return man.checkpoint(eager=True)
+
+
+def balance_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every society's balance workbooks (each label, year and all time)."""
+    from duesbook.plans import answers
+
+    out = S.job_dir(spark, "balance-workbooks")
+    man = answers.balance_report_workbooks(_shared(_dues(spark, data_dir)), _shared(_expenses(spark, data_dir)), out)
+    return man.checkpoint(eager=True)
+
+
+def report_calls_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the workbook of every valid report call; return the download lines."""
+    from duesbook.plans import answers
+
+    out = S.job_dir(spark, "call-workbooks")
+    man = answers.report_call_workbooks(
+        _bound_calls(spark, data_dir), _shared(_dues(spark, data_dir)), _shared(_expenses(spark, data_dir)), out
+    )
+    return man.checkpoint(eager=True)
