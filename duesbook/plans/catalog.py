@@ -448,3 +448,38 @@ def report_calls_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
         _bound_calls(spark, data_dir), _shared(_dues(spark, data_dir)), _shared(_expenses(spark, data_dir)), out
     )
     return man.checkpoint(eager=True)
+
+
+def answer_tool_calls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the tool-call stream against snapshots of both ledgers taken
+    when the job starts; each call is answered once."""
+    from duesbook.streaming import derived, ledgers
+
+    base = S.job_dir(spark, "answer-stream")
+    for raw, clean, rej, name in (
+        (tables.read_dues_rows(spark, data_dir), ingest.clean_dues, ingest.rejected_dues, "dues"),
+        (tables.read_expense_rows(spark, data_dir), ingest.clean_expenses, ingest.rejected_expenses, "expenses"),
+    ):
+        snapshots.write_snapshot(clean(raw), f"{base}/{name}/snapshot")
+    job = derived.ToolCallAnswers(base, f"{base}/dues/snapshot", f"{base}/expenses/snapshot")
+    ledgers.run_stream(tables.read_stream(spark, data_dir, "tool_calls"), job.on_batch, base + "/checkpoint")
+    return job.result(spark)
+
+
+def sql_functions(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Register the ledger SQL functions over this folder's ledgers and answer
+    the yearly-arrears question through SQL."""
+    from duesbook.plans.sql import register_sql_functions
+
+    register_sql_functions(spark, _dues(spark, data_dir), _expenses(spark, data_dir))
+    return spark.sql(f"SELECT * FROM ledger_pending_year({int(year)}, 1000)")
+
+
+def question_tool_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn question-to-tool routing from the chat logs (one thread in five
+    held out), save the model to a job folder, and score the held-out questions."""
+    from duesbook.plans.routing import question_tool_classifier as run
+
+    out = S.job_dir(spark, "tool-router")
+    scored = run(tables.read_messages(spark, data_dir), tables.read_tool_calls(spark, data_dir), out + "/model")
+    return scored.checkpoint(eager=True)
