@@ -28,10 +28,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def parse_whole(s: Column) -> Column:
+    """Whole-valued number text (already stripped) as bigint, else null."""
+    d = s.try_cast("decimal(38,6)")
+    return F.when(d == F.floor(d), d).try_cast("bigint")
+
+
 def coerce_flat_number(col: Column | str) -> Column:
     """Whole-valued number text (``101``, ``101.0``, ``' 101 '``) as bigint, else null."""
-    d = strip(cell(_c(col))).try_cast("decimal(38,6)")
-    return F.when(d == F.floor(d), d).try_cast("bigint")
+    return parse_whole(strip(cell(_c(col))))
 
 
 def parse_money(col: Column | str) -> Column:
@@ -44,27 +49,23 @@ def coerce_money(col: Column | str) -> Column:
     return F.coalesce(parse_money(col), F.lit(0).cast(MONEY))
 
 
-def _part(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx).try_cast("int")
-
+def parse_date(s: Column) -> Column:
+    """Parse an already stripped date text (see :func:`coerce_date`)."""
+    def num(c: Column) -> Column:
+        return c.try_cast("int")
 
-def coerce_date(col: Column | str) -> Column:
-    """Payment date as ``timestamp_ntz``.
-
-    Accepted: ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss``, ``M/d/yyyy`` and bare
-    whole numbers read as spreadsheet day serials; anything else is null.
-    Each value is parsed on its own, never by guessing from its neighbours.
-    """
-    s = strip(cell(_c(col)))
     zero = F.lit(0)
+    sec0 = zero.cast("decimal(16,6)")
+    long_form = F.length(s) == 19
     iso = F.try_make_timestamp_ntz(
-        _part(s, _ISO_RE, 1), _part(s, _ISO_RE, 2), _part(s, _ISO_RE, 3),
-        F.coalesce(_part(s, _ISO_RE, 4), zero), F.coalesce(_part(s, _ISO_RE, 5), zero),
-        F.coalesce(_part(s, _ISO_RE, 6), zero).cast("decimal(16,6)"),
+        num(F.substring(s, 1, 4)), num(F.substring(s, 6, 2)), num(F.substring(s, 9, 2)),
+        F.when(long_form, num(F.substring(s, 12, 2))).otherwise(zero),
+        F.when(long_form, num(F.substring(s, 15, 2))).otherwise(zero),
+        F.when(long_form, num(F.substring(s, 18, 2))).otherwise(zero).cast("decimal(16,6)"),
     )
+    parts = F.split(s, "/", -1)
     us = F.try_make_timestamp_ntz(
-        _part(s, _US_RE, 3), _part(s, _US_RE, 1), _part(s, _US_RE, 2),
-        zero, zero, zero.cast("decimal(16,6)"),
+        num(F.get(parts, 2)), num(F.get(parts, 0)), num(F.get(parts, 1)), zero, zero, sec0
     )
     serial = s.try_cast("decimal(20,0)")
     serial_ts = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial.cast("int")).cast("timestamp_ntz")
@@ -73,3 +74,13 @@ def coerce_date(col: Column | str) -> Column:
         .when(s.rlike(_US_RE), us)
         .when(s.rlike(_SERIAL_RE) & (serial <= MAX_SERIAL), serial_ts)
     )
+
+
+def coerce_date(col: Column | str) -> Column:
+    """Payment date as ``timestamp_ntz``.
+
+    Accepted: ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss``, ``M/d/yyyy`` and bare
+    whole numbers read as spreadsheet day serials; anything else is null.
+    Each value is parsed on its own, never by guessing from its neighbours.
+    """
+    return parse_date(strip(cell(_c(col))))

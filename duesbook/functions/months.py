@@ -60,18 +60,26 @@ def _prefix_index_map() -> Column:
     return F.create_map(*[F.lit(x) for x in pairs])
 
 
+def normalise_label(s: Column) -> Column:
+    """Normalise an already stripped label (see :func:`normalise_month`).
+
+    One pattern test decides the shape; the month word and the year are then
+    cut at fixed offsets from the end (the separator is one character).
+    """
+    word = F.lower(F.substring(s, F.lit(1), F.length(s) - 5))
+    prefix = F.when(s.rlike(_LABEL_RE), F.try_element_at(_word_map(), word))
+    return F.when(prefix.isNotNull(), F.concat(prefix, F.lit("_"), F.substring(s, -4, 4))).otherwise(s)
+
+
 def normalise_month(col: Column | str) -> Column:
     """Canonical month label; unknown texts come back stripped; null stays null."""
-    s = strip(_c(col))
-    word = F.lower(F.regexp_extract(s, _LABEL_RE, 1))
-    digits = F.regexp_extract(s, _LABEL_RE, 2)
-    prefix = F.try_element_at(_word_map(), word)
-    return F.when(prefix.isNotNull(), F.concat(prefix, F.lit("_"), digits)).otherwise(s)
+    return normalise_label(strip(_c(col)))
 
 
 def month_year(label: Column | str) -> Column:
     """The label's trailing ``_yyyy`` as a bigint, else null."""
-    return F.regexp_extract(_c(label), _YEAR_RE, 1).try_cast("bigint")
+    lab = _c(label)
+    return F.when(lab.rlike(_YEAR_RE), F.substring(lab, -4, 4)).try_cast("bigint")
 
 
 def is_canonical_month(label: Column | str) -> Column:
@@ -104,21 +112,3 @@ def calendar_key(label: Column | str) -> Column:
     head = F.when(one, F.get(parts, 0)).otherwise(lab)
     idx = F.coalesce(F.try_element_at(_prefix_index_map(), head), F.lit(99))
     return F.struct(year_text.alias("year_text"), idx.alias("month_idx"), lab.alias("label"))
-
-
-def normalise_month_text(text: str | None) -> str | None:
-    """Normalise one month argument the same way (used for tool arguments).
-
-    Only parameters pass through here; whole columns always use
-    :func:`normalise_month`.
-    """
-    import re
-
-    if text is None:
-        return None
-    s = text.strip()
-    m = re.fullmatch(r"([A-Za-z]+)[_\s]([0-9]{4})", s)
-    if not m:
-        return s
-    prefix = MONTH_WORDS.get(m.group(1).lower())
-    return f"{prefix}_{m.group(2)}" if prefix else s

@@ -26,13 +26,17 @@ _WS = (
 )
 WS_CLASS = f"[{_WS}]"
 
-_STRIP_RE = f"^{WS_CLASS}+|{WS_CLASS}+$"
+# The same characters as a plain string, for ``trim`` (no regular expression).
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004"
+    "\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip(col: Column | str) -> Column:
     """Remove leading and trailing whitespace as Python's ``str.strip`` does."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _STRIP_RE, "")
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def cell(col: Column | str) -> Column:

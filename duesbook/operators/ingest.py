@@ -21,9 +21,9 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duesbook.functions.coerce import coerce_date, coerce_flat_number, coerce_money
-from duesbook.functions.months import month_year, normalise_month
-from duesbook.functions.text import cell, clean_text
+from duesbook.functions.coerce import coerce_money, parse_date, parse_whole
+from duesbook.functions.months import month_year, normalise_label
+from duesbook.functions.text import cell, clean_text, strip
 
 DUES_COLUMNS = [
     "society_id", "workbook", "load_id", "sheet_row", "month", "date", "flat_number",
@@ -66,21 +66,27 @@ def considered_rows(raw: DataFrame, as_of: str | _dt.datetime | None = None) ->
 
 
 def typed_dues(rows: DataFrame) -> DataFrame:
-    """Add the cleaned dues columns (prefixed ``c_``) next to the raw cells."""
-    name = clean_text("name", "NA")
-    amount = coerce_money("amount")
-    month = normalise_month(cell("month"))
-    return rows.withColumns({
-        "c_month": month,
-        "c_date": coerce_date("date"),
-        "c_flat_number": coerce_flat_number("flat_number"),
-        "c_name": name,
-        "c_amount": amount,
+    """Add the cleaned dues columns (prefixed ``c_``) next to the raw cells.
+
+    Built in stages so each cell is stripped once and each derived value is
+    computed once, then referenced.
+    """
+    stripped = rows.withColumns({
+        "s_month": strip(cell("month")),
+        "s_date": strip(cell("date")),
+        "s_flat": strip(cell("flat_number")),
+        "c_name": clean_text("name", "NA"),
+        "c_amount": coerce_money("amount"),
         "c_late_charges": coerce_money("late_charges"),
-        "c_is_vacant": F.upper(name) == F.lit("NA"),
-        "c_is_paid": amount > 0,
-        "c_year": month_year(month),
     })
+    typed = stripped.withColumns({
+        "c_month": normalise_label(F.col("s_month")),
+        "c_date": parse_date(F.col("s_date")),
+        "c_flat_number": parse_whole(F.col("s_flat")),
+        "c_is_vacant": F.upper("c_name") == F.lit("NA"),
+        "c_is_paid": F.col("c_amount") > 0,
+    })
+    return typed.withColumn("c_year", month_year("c_month")).drop("s_month", "s_date", "s_flat")
 
 
 def _typed_to_clean(typed: DataFrame, columns: list[str]) -> DataFrame:
@@ -135,16 +141,19 @@ def rejected_dues(raw: DataFrame) -> DataFrame:
 
 def typed_expenses(rows: DataFrame) -> DataFrame:
     """Add the cleaned expense columns (prefixed ``c_``); headerless columns go."""
-    month = normalise_month(cell("month"))
-    return rows.drop("unnamed_6", "unnamed_7").withColumns({
-        "c_month": month,
-        "c_date": coerce_date("date"),
+    staged = rows.drop("unnamed_6", "unnamed_7").withColumns({
+        "s_month": strip(cell("month")),
+        "s_date": strip(cell("date")),
         "c_expense_type": clean_text("expense_type", "Other"),
         "c_details": clean_text("details", ""),
         "c_amount": coerce_money("amount"),
         "c_spend_by": clean_text("spend_by", ""),
-        "c_year": month_year(month),
     })
+    typed = staged.withColumns({
+        "c_month": normalise_label(F.col("s_month")),
+        "c_date": parse_date(F.col("s_date")),
+    })
+    return typed.withColumn("c_year", month_year("c_month")).drop("s_month", "s_date")
 
 
 def clean_expenses(raw: DataFrame, as_of: str | _dt.datetime | None = None) -> DataFrame:
@@ -260,3 +269,34 @@ FROM (
   FROM {_d_latest('expense_rows')}
 ) WHERE month IS NOT NULL
 """
+
+
+def split_dues(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(kept, rejected) dues rows from one cleaning pass.
+
+    The typed rows are computed once and persisted for the two outputs; a
+    lost cached block is recomputed from its lineage.
+    """
+    typed = _distinct_typed(
+        typed_dues(considered_rows(raw)), DUES_COLUMNS, ["month", "flat_number"]
+    ).withColumn("_kept", _dues_kept(F)).persist()
+    kept = _typed_to_clean(typed.where("_kept"), DUES_COLUMNS)
+    reason = F.when(F.col("c_month").isNull(), F.lit("missing_month")).otherwise(F.lit("bad_flat_number"))
+    rejected = typed.where(~F.col("_kept")).select(
+        "society_id", "workbook", "load_id", "sheet_row", reason.alias("reason"),
+        F.col("r_month").alias("raw_month"), F.col("r_flat_number").alias("raw_flat_number"),
+    )
+    return kept, rejected
+
+
+def split_expenses(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(kept, rejected) expense rows from one cleaning pass."""
+    typed = _distinct_typed(
+        typed_expenses(considered_rows(raw)), EXPENSE_COLUMNS, ["month", "amount"]
+    ).withColumn("_kept", F.col("c_month").isNotNull()).persist()
+    kept = _typed_to_clean(typed.where("_kept"), EXPENSE_COLUMNS)
+    rejected = typed.where(~F.col("_kept")).select(
+        "society_id", "workbook", "load_id", "sheet_row", F.lit("missing_month").alias("reason"),
+        F.col("r_month").alias("raw_month"), F.col("r_amount").alias("raw_amount"),
+    )
+    return kept, rejected

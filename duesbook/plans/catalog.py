@@ -19,11 +19,19 @@ from duesbook.sources import snapshots, tables
 
 
 def _dues(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.clean_dues(tables.read_dues_rows(spark, data_dir))
+    """The cleaned dues ledger of ``data_dir``, ingested once per input version."""
+    return snapshots.ledger_snapshot(
+        spark, tables.table_path(data_dir, "dues_rows"),
+        lambda: ingest.clean_dues(tables.read_dues_rows(spark, data_dir)), snapshots.DUES_SCHEMA,
+    )
 
 
 def _expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.clean_expenses(tables.read_expense_rows(spark, data_dir))
+    """The cleaned expense ledger of ``data_dir``, ingested once per input version."""
+    return snapshots.ledger_snapshot(
+        spark, tables.table_path(data_dir, "expense_rows"),
+        lambda: ingest.clean_expenses(tables.read_expense_rows(spark, data_dir)), snapshots.EXPENSES_SCHEMA,
+    )
 
 
 # ---------------------------------------------------------------- ingest
@@ -34,19 +42,16 @@ def ingest_dues(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine of dropped rows to a fresh job folder, and return the snapshot."""
     raw = tables.read_dues_rows(spark, data_dir)
     out = S.job_dir(spark, "dues-ledger")
-    return snapshots.refresh_ledger(
-        spark, ingest.clean_dues(raw), ingest.rejected_dues(raw), out, snapshots.DUES_SCHEMA
-    )
+    clean, rejected = ingest.split_dues(raw)
+    return snapshots.refresh_ledger(spark, clean, rejected, out, snapshots.DUES_SCHEMA)
 
 
 def ingest_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all expense deliveries into a year-partitioned snapshot plus quarantine."""
     raw = tables.read_expense_rows(spark, data_dir)
     out = S.job_dir(spark, "expense-ledger")
-    return snapshots.refresh_ledger(
-        spark, ingest.clean_expenses(raw), ingest.rejected_expenses(raw), out,
-        snapshots.EXPENSES_SCHEMA,
-    )
+    clean, rejected = ingest.split_expenses(raw)
+    return snapshots.refresh_ledger(spark, clean, rejected, out, snapshots.EXPENSES_SCHEMA)
 
 
 def rejected_dues_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,9 +279,9 @@ def tool_call_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shared(df: DataFrame) -> DataFrame:
-    """Materialise a ledger read by several branches of one report plan, so it
-    is cleaned once; the copy lives in the session's checkpoint folder."""
-    return df.checkpoint(eager=True)
+    """Ledgers here are already snapshot reads, cheap to scan from several
+    branches of one plan."""
+    return df
 
 
 def pending_report_month(

@@ -10,6 +10,8 @@ queries start from files, not from the cleaning plan.
 from __future__ import annotations
 
 import os
+import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -68,3 +70,44 @@ def refresh_ledger(
     write_snapshot(clean, snap)
     write_quarantine(rejected, os.path.join(out_dir, "quarantine"))
     return read_snapshot(spark, snap, schema)
+
+
+_LOCK = threading.Lock()
+_SNAPSHOTS: dict[tuple, str] = {}
+
+
+def input_version(spark: SparkSession, path: str) -> tuple:
+    """(total bytes, latest modification time, file count) of a file or folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(p, True)
+    size, mtime, n = 0, 0, 0
+    while it.hasNext():
+        st = it.next()
+        size += st.getLen()
+        mtime = max(mtime, st.getModificationTime())
+        n += 1
+    return size, mtime, n
+
+
+def ledger_snapshot(
+    spark: SparkSession, source: str, build: Callable[[], DataFrame], schema: T.StructType
+) -> DataFrame:
+    """Read the snapshot of a cleaned ledger, writing it first if this session
+    has none for the current version of ``source``.
+
+    Ingest is the expensive step (every cell is parsed); queries then scan
+    typed, year-partitioned Parquet.  A changed source (size, file count or
+    modification time) gets a fresh snapshot.
+    """
+    from duesbook import session
+
+    key = (spark.sparkContext.applicationId, source, input_version(spark, source))
+    with _LOCK:
+        path = _SNAPSHOTS.get(key)
+        if path is None:
+            path = session.job_dir(spark, "ledger-snapshot")
+            write_snapshot(build(), path)
+            _SNAPSHOTS[key] = path
+    return read_snapshot(spark, path, schema)

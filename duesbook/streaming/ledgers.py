@@ -105,7 +105,7 @@ def merge_batch(batch_typed: DataFrame, table: str, schema: T.StructType) -> Dat
         .checkpoint(eager=True)
     )
     (
-        merged.write.mode("overwrite")
+        merged.repartition(*PARTITIONS).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
         .parquet(table)
