@@ -44,21 +44,22 @@ def history_order() -> list[F.Column]:
     return [calendar_key("month"), F.col("workbook"), F.col("sheet_row")]
 
 
-_PENDING_COLUMNS = [
-    "society_id", "load_id", "sheet_row", "month", "flat_number", "name",
-    F.col("amount").alias("amount_due"), "late_charges",
-]
+def _pending_columns() -> list:
+    return [
+        "society_id", "load_id", "sheet_row", "month", "flat_number", "name",
+        F.col("amount").alias("amount_due"), "late_charges",
+    ]
 
 
 def pending_by_month(dues: DataFrame, month: str = "march 2024") -> DataFrame:
     """Occupied, unpaid rows of one month label (matched ignoring case)."""
     p = Period(month=month)
-    return dues.where(p.predicate() & _unpaid_occupied()).select(*_PENDING_COLUMNS)
+    return dues.where(p.predicate() & _unpaid_occupied()).select(*_pending_columns())
 
 
 def pending_all_time(dues: DataFrame) -> DataFrame:
     """Every occupied, unpaid row of every label, ungrouped."""
-    return dues.where(_unpaid_occupied()).select(*_PENDING_COLUMNS)
+    return dues.where(_unpaid_occupied()).select(*_pending_columns())
 
 
 def pending_by_year(
