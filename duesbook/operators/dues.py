@@ -299,3 +299,90 @@ def approx_paying_flats(dues: DataFrame, rsd: float = 0.01) -> DataFrame:
     return rows.groupBy("society_id", "month").agg(
         F.approx_count_distinct(F.when(F.col("is_paid"), F.col("flat_number")), rsd).alias("approx_paying")
     )
+
+
+# DuckDB statements of several dues queries over a view ``dues_rows`` (the
+# raw table), with the query's default parameters; tests run them beside the
+# Spark queries as an independent statement of the same rules.
+def _duck(body: str) -> str:
+    from duesbook.operators.ingest import CLEAN_DUES_SQL
+
+    return f"WITH dues AS ({CLEAN_DUES_SQL})\n{body}"
+
+
+def _duck_month(arg: str) -> str:
+    from duesbook.operators.ingest import _d_month
+
+    return _d_month(f"'{arg}'")
+
+
+PENDING_BY_MONTH_SQL = _duck(f"""
+SELECT society_id, load_id, sheet_row, month, flat_number, name, amount AS amount_due, late_charges
+FROM dues WHERE NOT is_vacant AND NOT is_paid AND lower(month) = lower({_duck_month('march 2024')})
+""")
+
+PENDING_ALL_TIME_SQL = _duck("""
+SELECT society_id, load_id, sheet_row, month, flat_number, name, amount AS amount_due, late_charges
+FROM dues WHERE NOT is_vacant AND NOT is_paid
+""")
+
+PENDING_BY_YEAR_SQL = _duck("""
+SELECT society_id, flat_number, name,
+       string_agg(month, ', ' ORDER BY workbook, sheet_row) AS months_pending,
+       count(*) AS months_count, CAST(count(*) * 1000 AS DECIMAL(18,2)) AS total_due
+FROM dues WHERE NOT is_vacant AND NOT is_paid AND year = 2024
+GROUP BY society_id, flat_number, name
+""")
+
+PENDING_GRAND_TOTAL_SQL = _duck("""
+SELECT s.society_id, '2024' AS period, CAST(count(p.flat_number) AS BIGINT) AS pending_flats,
+       CAST(coalesce(sum(p.n), 0) * 1000 AS DECIMAL(18,2)) AS grand_total_due
+FROM (SELECT DISTINCT society_id FROM dues) s
+LEFT JOIN (SELECT society_id, flat_number, name, count(*) AS n FROM dues
+           WHERE NOT is_vacant AND NOT is_paid AND year = 2024 GROUP BY ALL) p USING (society_id)
+GROUP BY s.society_id
+""")
+
+PENDING_TOTALS_SQL = _duck(f"""
+SELECT society_id,
+       CAST(count_if(NOT is_vacant AND NOT is_paid AND m) AS BIGINT) AS pending_rows,
+       CAST(coalesce(sum(CASE WHEN NOT is_vacant AND NOT is_paid AND m THEN amount END), 0) AS DECIMAL(18,2)) AS amount_due_sum,
+       CAST(coalesce(sum(CASE WHEN NOT is_vacant AND NOT is_paid AND m THEN late_charges END), 0) AS DECIMAL(18,2)) AS late_charges_sum
+FROM (SELECT *, lower(month) = lower({_duck_month('march 2024')}) AS m FROM dues)
+GROUP BY society_id
+""")
+
+COLLECTION_COUNTS_SQL = _duck("""
+SELECT society_id,
+       CAST(count_if(NOT is_vacant AND year = 2024) AS BIGINT) AS total_flats,
+       CAST(count_if(NOT is_vacant AND is_paid AND year = 2024) AS BIGINT) AS paid_count,
+       CAST(count(DISTINCT CASE WHEN NOT is_vacant AND NOT is_paid AND year = 2024
+                               THEN (flat_number, name) END) AS BIGINT) AS pending_count
+FROM dues GROUP BY society_id
+""")
+
+COLLECTED_PAYMENTS_SQL = _duck("""
+SELECT society_id, load_id, sheet_row, month, flat_number, name, amount, late_charges, date
+FROM dues WHERE NOT is_vacant AND is_paid AND year = 2024
+""")
+
+VACANT_FLATS_SQL = _duck("""
+SELECT society_id, flat_number, count(*) AS vacant_rows FROM dues WHERE is_vacant GROUP BY ALL
+""")
+
+DUPLICATE_MONTH_ROWS_SQL = _duck("""
+SELECT society_id, flat_number, month, count(*) AS rows, CAST(count_if(is_paid) AS BIGINT) AS paid_rows,
+       list_sort(list_distinct(list(name))) AS names
+FROM dues GROUP BY ALL HAVING count(*) >= 2
+""")
+
+LIST_YEARS_SQL = _duck("SELECT DISTINCT society_id, year FROM dues WHERE year IS NOT NULL")
+
+COLLECTION_RATE_BY_MONTH_SQL = _duck("""
+SELECT society_id, month, year, CAST(count_if(NOT is_vacant) AS BIGINT) AS occupied,
+       CAST(count_if(NOT is_vacant AND is_paid) AS BIGINT) AS paid,
+       CASE WHEN count_if(NOT is_vacant) > 0
+            THEN count_if(NOT is_vacant AND is_paid)::DOUBLE / count_if(NOT is_vacant) END AS rate
+FROM dues WHERE regexp_matches(month, '^(Jan|Feb|March|April|May|June|July|Aug|Sep|Oct|Nov|Dec)_[0-9]{4}$')
+GROUP BY ALL
+""")

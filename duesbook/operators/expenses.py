@@ -104,3 +104,33 @@ def expense_amount_quantiles(expenses: DataFrame, accuracy: int = 10000) -> Data
         "society_id", "expense_type", "rows",
         F.col("q")[0].cast(MONEY).alias("p50"), F.col("q")[1].cast(MONEY).alias("p90"),
     )
+
+
+def _duck(body: str) -> str:
+    from duesbook.operators.ingest import CLEAN_EXPENSES_SQL
+
+    return f"WITH expenses AS ({CLEAN_EXPENSES_SQL})\n{body}"
+
+
+# DuckDB statements of expense queries over a view ``expense_rows``, with the
+# default period (year 2024); tests compare them with the Spark queries.
+EXPENSE_SUMMARY_SQL = _duck("""
+SELECT society_id, expense_type, CAST(sum(amount) AS DECIMAL(18,2)) AS total_amount,
+       count(*) AS transaction_count
+FROM expenses WHERE year = 2024 GROUP BY ALL
+""")
+
+CATEGORY_TOTAL_SQL = _duck("""
+SELECT society_id,
+       CAST(coalesce(sum(CASE WHEN year = 2024 AND lower(expense_type) = 'electricity' THEN amount END), 0)
+            AS DECIMAL(18,2)) AS total,
+       CAST(count_if(year = 2024 AND lower(expense_type) = 'electricity') AS BIGINT) AS rows
+FROM expenses GROUP BY society_id
+""")
+
+EXPENSE_RANK_SQL = _duck("""
+SELECT society_id, expense_type, total,
+       row_number() OVER (PARTITION BY society_id ORDER BY total DESC, expense_type) AS rank
+FROM (SELECT society_id, expense_type, CAST(sum(amount) AS DECIMAL(18,2)) AS total
+      FROM expenses WHERE year = 2024 GROUP BY ALL)
+""")

@@ -111,3 +111,23 @@ def thread_records(messages: DataFrame) -> DataFrame:
     return msgs.groupBy("thread_id").agg(doc.alias("doc")).select(
         "thread_id", F.to_json("doc", {"ignoreNullFields": "false"}).alias("record")
     )
+
+
+# DuckDB statements over views ``messages`` and ``reply_chunks``; tests
+# compare them with the Spark queries.
+LAST_MESSAGE_SQL = """
+SELECT thread_id, arg_max(turn, turn) AS turn, arg_max(role, turn) AS role, arg_max(text, turn) AS text,
+       arg_max(sent_at, turn) AS sent_at
+FROM (SELECT DISTINCT * FROM messages) GROUP BY thread_id
+"""
+
+VISIBLE_CHUNKS_SQL = """
+SELECT DISTINCT thread_id, turn, chunk_index, content FROM reply_chunks
+WHERE node = 'llm_node' AND NOT has_tool_calls AND coalesce(kind, '') <> 'tool'
+  AND content IS NOT NULL AND content <> ''
+"""
+
+ASSEMBLE_REPLIES_SQL = f"""
+SELECT thread_id, turn, string_agg(content, '' ORDER BY chunk_index) AS reply, count(*) AS chunks
+FROM ({VISIBLE_CHUNKS_SQL}) GROUP BY thread_id, turn
+"""
