@@ -105,7 +105,7 @@ def thread_records(messages: DataFrame) -> DataFrame:
     msgs = unique_messages(messages)
     ordered = F.array_sort(F.collect_list(F.struct(
         "turn", "role", "text",
-        F.date_format(F.col("sent_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("sent_at"),
+        F.date_format(F.col("sent_at"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("sent_at"),
     )))
     doc = F.struct(F.col("thread_id"), ordered.alias("messages"))
     return msgs.groupBy("thread_id").agg(doc.alias("doc")).select(
