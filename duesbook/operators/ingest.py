@@ -10,8 +10,11 @@ Plan shape: the latest load of each workbook is found on a tiny aggregate of
 aggregation), and the big table is semi-joined to it on ``load_id``.  Adaptive
 execution measures that side at runtime and broadcasts it when it is small; at
 very large scale it stays a shuffled join with skew splitting, so nothing is
-broadcast on faith.  The de-duplication shuffles on ``(load_id, sheet_row)``,
-a key with no hot values even when one society holds a large share of rows.
+broadcast on faith.  Exact repeats are removed by a hash aggregate over the
+typed row (``distinct``), combined map-side and shuffled on a hash of the
+whole row, which has no hot values even when one society holds a large share
+of the rows.  Cell parsing happens once per row, before that shuffle, so the
+shuffle carries typed values rather than raw text.
 """
 
 from __future__ import annotations

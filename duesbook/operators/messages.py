@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from duesbook.functions.text import strip
 
-MESSAGE_STRUCT = "struct<turn:bigint,role:string,text:string>"
-
-
 def unique_messages(messages: DataFrame) -> DataFrame:
     """One row per (thread_id, turn); repeated rows are exact copies."""
     return messages.dropDuplicates(["thread_id", "turn"])

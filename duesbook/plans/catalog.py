@@ -10,7 +10,6 @@ operators they compose live in :mod:`duesbook.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duesbook import session as S
 from duesbook.functions.periods import Period
@@ -461,9 +460,9 @@ def answer_tool_calls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from duesbook.streaming import derived, ledgers
 
     base = S.job_dir(spark, "answer-stream")
-    for raw, clean, rej, name in (
-        (tables.read_dues_rows(spark, data_dir), ingest.clean_dues, ingest.rejected_dues, "dues"),
-        (tables.read_expense_rows(spark, data_dir), ingest.clean_expenses, ingest.rejected_expenses, "expenses"),
+    for raw, clean, name in (
+        (tables.read_dues_rows(spark, data_dir), ingest.clean_dues, "dues"),
+        (tables.read_expense_rows(spark, data_dir), ingest.clean_expenses, "expenses"),
     ):
         snapshots.write_snapshot(clean(raw), f"{base}/{name}/snapshot")
     job = derived.ToolCallAnswers(base, f"{base}/dues/snapshot", f"{base}/expenses/snapshot")
