@@ -386,3 +386,40 @@ SELECT society_id, month, year, CAST(count_if(NOT is_vacant) AS BIGINT) AS occup
 FROM dues WHERE regexp_matches(month, '^(Jan|Feb|March|April|May|June|July|Aug|Sep|Oct|Nov|Dec)_[0-9]{4}$')
 GROUP BY ALL
 """)
+
+
+def arrears_ageing(
+    dues: DataFrame, as_of: str | _dt.date = "2025-12-31", rate: int = DEFAULT_RATE
+) -> DataFrame:
+    """Per society, flat and resident: unpaid months bucketed by age on ``as_of``.
+
+    Only occupied, unpaid rows of canonical month labels up to the month of
+    ``as_of`` count; age is whole calendar months between the label's month
+    and ``as_of``'s month (0 for the same month).  Buckets: 0-3, 4-6, 7-12 and
+    over 12 months; ``oldest_month`` is the earliest unpaid label and
+    ``total_due`` charges ``rate`` per unpaid row.  A collection team's
+    follow-up list: who to call first.
+    """
+    d = as_of if isinstance(as_of, _dt.date) else _dt.date.fromisoformat(str(as_of)[:10])
+    now = d.year * 12 + (d.month - 1)
+    ym = F.col("year") * 12 + month_index("month")
+    rows = dues.where(_unpaid_occupied() & is_canonical_month("month")).withColumn(
+        "age", F.lit(now) - ym
+    ).where(F.col("age") >= 0)
+
+    def bucket(lo: int, hi: int | None) -> F.Column:
+        cond = F.col("age") >= lo if hi is None else F.col("age").between(lo, hi)
+        return F.count_if(cond)
+
+    return rows.groupBy("society_id", "flat_number", "name").agg(
+        bucket(0, 3).alias("months_0_3"),
+        bucket(4, 6).alias("months_4_6"),
+        bucket(7, 12).alias("months_7_12"),
+        bucket(13, None).alias("months_over_12"),
+        F.max_by("month", "age").alias("oldest_month"),
+        F.count(F.lit(1)).alias("unpaid_months"),
+    ).select(
+        "society_id", "flat_number", "name", "months_0_3", "months_4_6", "months_7_12",
+        "months_over_12", "oldest_month", "unpaid_months",
+        (F.col("unpaid_months") * F.lit(rate)).cast(MONEY).alias("total_due"),
+    )

@@ -134,3 +134,27 @@ SELECT society_id, expense_type, total,
 FROM (SELECT society_id, expense_type, CAST(sum(amount) AS DECIMAL(18,2)) AS total
       FROM expenses WHERE year = 2024 GROUP BY ALL)
 """)
+
+
+def expense_spikes(expenses: DataFrame, factor: float = 3.0, accuracy: int = 10000) -> DataFrame:
+    """Months in which a category cost far more than it usually does.
+
+    Per society, category and canonical month: the month's total, the
+    category's median monthly total over all its months (approximate, from a
+    bounded quantile sketch per category) and the ratio; rows whose total
+    exceeds ``factor`` times a positive median are returned, for the
+    committee to review.
+    """
+    monthly = expenses.where(is_canonical_month("month")).groupBy(
+        "society_id", "expense_type", "month", "year"
+    ).agg(F.sum("amount").cast(MONEY).alias("total"))
+    medians = monthly.groupBy("society_id", "expense_type").agg(
+        F.percentile_approx("total", 0.5, accuracy).cast(MONEY).alias("median_total"),
+        F.count(F.lit(1)).alias("months"),
+    )
+    return monthly.join(medians, ["society_id", "expense_type"]).where(
+        (F.col("median_total") > 0) & (F.col("total") > F.col("median_total") * F.lit(factor))
+    ).select(
+        "society_id", "expense_type", "month", "year", "total", "median_total", "months",
+        (F.col("total").cast("double") / F.col("median_total").cast("double")).alias("ratio"),
+    )

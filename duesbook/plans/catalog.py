@@ -487,3 +487,14 @@ def question_tool_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     out = S.job_dir(spark, "tool-router")
     scored = run(tables.read_messages(spark, data_dir), tables.read_tool_calls(spark, data_dir), out + "/model")
     return scored.checkpoint(eager=True)
+
+
+# ---------------------------------------------------------------- follow-up lists
+
+
+def arrears_ageing(spark: SparkSession, data_dir: str, as_of: str = "2025-12-31") -> DataFrame:
+    return dues.arrears_ageing(_dues(spark, data_dir), as_of)
+
+
+def expense_spikes(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+    return expenses.expense_spikes(_expenses(spark, data_dir), factor)

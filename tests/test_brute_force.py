@@ -289,3 +289,35 @@ def test_sketches_within_bounds(d, e, dp, ep):
             target = math.ceil(qq * len(vals))
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * len(vals) + 1
+
+
+def test_arrears_ageing(d, dp):
+    now = 2025 * 12 + 11
+    rows = dp[~dp["is_vacant"] & ~dp["is_paid"] & dp["month"].map(canonical)].copy()
+    rows["age"] = [now - (int(m.split("_")[1]) * 12 + CANON.index(m.split("_")[0])) for m in rows["month"]]
+    rows = rows[rows["age"] >= 0]
+    exp = set()
+    for (soc, flat, name), g in rows.groupby(["society_id", "flat_number", "name"]):
+        a = list(g["age"])
+        oldest = g.loc[g["age"].idxmax(), "month"]
+        exp.add((soc, flat, name, sum(x <= 3 for x in a), sum(4 <= x <= 6 for x in a),
+                 sum(7 <= x <= 12 for x in a), sum(x > 12 for x in a), oldest, len(a), float(len(a) * 1000)))
+    got = spark_set(dues.arrears_ageing(d, "2025-12-31"), [
+        "society_id", "flat_number", "name", "months_0_3", "months_4_6", "months_7_12", "months_over_12",
+        "oldest_month", "unpaid_months", "total_due"])
+    assert got == exp
+
+
+def test_expense_spikes(e, ep):
+    rows = ep[ep["month"].map(canonical)]
+    monthly = rows.groupby(["society_id", "expense_type", "month"])["amount"].sum().reset_index()
+    got = {(r["society_id"], r["expense_type"], r["month"]): r for r in expenses.expense_spikes(e).collect()}
+    for (soc, t), g in monthly.groupby(["society_id", "expense_type"]):
+        vals = sorted(float(x) for x in g["amount"])
+        for r in g.itertuples(index=False):
+            k = (soc, t, r.month)
+            if k in got:
+                med = float(got[k]["median_total"])
+                assert med in vals and med > 0 and float(r.amount) > 3 * med
+                rank = vals.index(med) + 1
+                assert abs(rank - math.ceil(0.5 * len(vals))) <= 0.01 * len(vals) + 1
