@@ -39,6 +39,11 @@ def _paid_occupied() -> F.Column:
     return ~F.col("is_vacant") & F.col("is_paid")
 
 
+def occupied_rows(dues: DataFrame) -> DataFrame:
+    """Rows that are not vacant (vacancy belongs to the row, not the flat)."""
+    return dues.where(~F.col("is_vacant"))
+
+
 def history_order() -> list[F.Column]:
     """Order of a flat's account statement: calendar key, then sheet order."""
     return [calendar_key("month"), F.col("workbook"), F.col("sheet_row")]

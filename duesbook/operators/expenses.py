@@ -27,6 +27,14 @@ def expense_summary(expenses: DataFrame, period: Period = DEFAULT_PERIOD) -> Dat
     )
 
 
+def expense_breakdown(expenses: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Per society and category: ``total`` spent, the balance sheet's list
+    (order by total descending, then category, when presenting it)."""
+    return expense_summary(expenses, period).select(
+        "society_id", "expense_type", F.col("total_amount").alias("total")
+    )
+
+
 def category_total(
     expenses: DataFrame, category: str = "Electricity", period: Period = DEFAULT_PERIOD
 ) -> DataFrame:

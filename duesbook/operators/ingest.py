@@ -39,6 +39,19 @@ EXPENSE_COLUMNS = [
 ]
 
 
+def bind_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """Rename a sheet's columns by position, so misspelled headers do not
+    matter; a sheet of another width is an error."""
+    if len(df.columns) != len(names):
+        raise ValueError(f"expected {len(names)} columns, found {len(df.columns)}: {df.columns}")
+    return df.toDF(*names)
+
+
+def drop_unnamed_columns(df: DataFrame) -> DataFrame:
+    """Drop columns that had no header in the sheet (named ``unnamed...``)."""
+    return df.drop(*[c for c in df.columns if c.lower().startswith("unnamed")])
+
+
 def _as_of_filter(raw: DataFrame, as_of: str | _dt.datetime | None) -> DataFrame:
     if as_of is None:
         return raw
@@ -144,7 +157,7 @@ def rejected_dues(raw: DataFrame) -> DataFrame:
 
 def typed_expenses(rows: DataFrame) -> DataFrame:
     """Add the cleaned expense columns (prefixed ``c_``); headerless columns go."""
-    staged = rows.drop("unnamed_6", "unnamed_7").withColumns({
+    staged = drop_unnamed_columns(rows).withColumns({
         "s_month": strip(cell("month")),
         "s_date": strip(cell("date")),
         "c_expense_type": clean_text("expense_type", "Other"),

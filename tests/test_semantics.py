@@ -160,3 +160,18 @@ def test_latest_delivery_replaces_earlier(spark):
     assert [(r["load_id"], r["amount"]) for r in got] == [(2, 1000)]
     asof = ingest.clean_dues(both, as_of="2025-01-15 00:00:00").collect()
     assert [(r["load_id"], r["amount"]) for r in asof] == [(1, 0)]
+
+
+def test_bind_and_drop_columns(spark):
+    df = spark.createDataFrame([("a", "b", "c")], ["Month ", "Expence Type", "Unnamed: 2"])
+    assert ingest.drop_unnamed_columns(df).columns == ["Month ", "Expence Type"]
+    assert ingest.bind_columns(ingest.drop_unnamed_columns(df), ["month", "expense_type"]).columns == [
+        "month", "expense_type"]
+    with pytest.raises(ValueError):
+        ingest.bind_columns(df, ["month"])
+
+
+def test_occupied_rows_and_breakdown(d, e):
+    assert dues.occupied_rows(d).count() == 12
+    got = rows(expenses.expense_breakdown(e, Period(month="Jan_2024")), "expense_type", "total")
+    assert got == [("Electricity", 1400), ("Other", 100), ("electricity", 100)]
