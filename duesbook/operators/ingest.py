@@ -20,6 +20,7 @@ shuffle carries typed values rather than raw text.
 from __future__ import annotations
 
 import datetime as _dt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,7 +125,7 @@ def _distinct_typed(typed: DataFrame, columns: list[str], raw_cells: list[str] =
     return typed.select(*keep, *raw).distinct()
 
 
-def _dues_kept(typed: DataFrame) -> Column:
+def _dues_kept() -> Column:
     return F.col("c_month").isNotNull() & F.col("c_flat_number").isNotNull()
 
 
@@ -137,7 +138,7 @@ def clean_dues(raw: DataFrame, as_of: str | _dt.datetime | None = None) -> DataF
     :func:`rejected_dues`).  Row order of a ledger is (workbook, sheet_row).
     """
     typed = _distinct_typed(typed_dues(considered_rows(raw, as_of)), DUES_COLUMNS)
-    return _typed_to_clean(typed.where(_dues_kept(typed)), DUES_COLUMNS)
+    return _typed_to_clean(typed.where(_dues_kept()), DUES_COLUMNS)
 
 
 def rejected_dues(raw: DataFrame) -> DataFrame:
@@ -147,7 +148,7 @@ def rejected_dues(raw: DataFrame) -> DataFrame:
         F.when(F.col("c_month").isNull(), F.lit("missing_month"))
         .otherwise(F.lit("bad_flat_number"))
     )
-    return typed.where(~_dues_kept(typed)).select(
+    return typed.where(~_dues_kept()).select(
         "society_id", "workbook", "load_id", "sheet_row",
         reason.alias("reason"),
         F.col("r_month").alias("raw_month"),
@@ -287,26 +288,38 @@ FROM (
 """
 
 
-def split_dues(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept, rejected) dues rows from one cleaning pass.
+class LedgerSplit(NamedTuple):
+    """Kept and rejected rows of one cleaning pass over persisted typed rows."""
+
+    kept: DataFrame
+    rejected: DataFrame
+    typed: DataFrame
+
+    def release(self) -> None:
+        """Drop the persisted typed rows once both outputs are written."""
+        self.typed.unpersist()
+
+
+def split_dues(raw: DataFrame) -> LedgerSplit:
+    """Kept and rejected dues rows from one cleaning pass.
 
     The typed rows are computed once and persisted for the two outputs; a
     lost cached block is recomputed from its lineage.
     """
     typed = _distinct_typed(
         typed_dues(considered_rows(raw)), DUES_COLUMNS, ["month", "flat_number"]
-    ).withColumn("_kept", _dues_kept(F)).persist()
+    ).withColumn("_kept", _dues_kept()).persist()
     kept = _typed_to_clean(typed.where("_kept"), DUES_COLUMNS)
     reason = F.when(F.col("c_month").isNull(), F.lit("missing_month")).otherwise(F.lit("bad_flat_number"))
     rejected = typed.where(~F.col("_kept")).select(
         "society_id", "workbook", "load_id", "sheet_row", reason.alias("reason"),
         F.col("r_month").alias("raw_month"), F.col("r_flat_number").alias("raw_flat_number"),
     )
-    return kept, rejected
+    return LedgerSplit(kept, rejected, typed)
 
 
-def split_expenses(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept, rejected) expense rows from one cleaning pass."""
+def split_expenses(raw: DataFrame) -> LedgerSplit:
+    """Kept and rejected expense rows from one cleaning pass."""
     typed = _distinct_typed(
         typed_expenses(considered_rows(raw)), EXPENSE_COLUMNS, ["month", "amount"]
     ).withColumn("_kept", F.col("c_month").isNotNull()).persist()
@@ -315,4 +328,4 @@ def split_expenses(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "society_id", "workbook", "load_id", "sheet_row", F.lit("missing_month").alias("reason"),
         F.col("r_month").alias("raw_month"), F.col("r_amount").alias("raw_amount"),
     )
-    return kept, rejected
+    return LedgerSplit(kept, rejected, typed)

@@ -62,13 +62,16 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
     rejected.write.mode("overwrite").parquet(path)
 
 
-def refresh_ledger(
-    spark: SparkSession, clean: DataFrame, rejected: DataFrame, out_dir: str, schema: T.StructType
-) -> DataFrame:
-    """Write the snapshot and its quarantine under ``out_dir``; return the snapshot."""
+def refresh_ledger(spark: SparkSession, split, out_dir: str, schema: T.StructType) -> DataFrame:
+    """Write a cleaning pass's snapshot and quarantine under ``out_dir``;
+    return the snapshot.  ``split`` has ``kept``, ``rejected`` and
+    ``release()`` (see :class:`duesbook.operators.ingest.LedgerSplit`)."""
     snap = os.path.join(out_dir, "snapshot")
-    write_snapshot(clean, snap)
-    write_quarantine(rejected, os.path.join(out_dir, "quarantine"))
+    try:
+        write_snapshot(split.kept, snap)
+        write_quarantine(split.rejected, os.path.join(out_dir, "quarantine"))
+    finally:
+        split.release()
     return read_snapshot(spark, snap, schema)
 
 
