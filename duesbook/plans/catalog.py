@@ -429,7 +429,7 @@ def pending_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = S.job_dir(spark, "pending-workbooks")
     man = answers.pending_report_workbooks(_shared(_dues(spark, data_dir)), out)
-    return man.checkpoint(eager=True)
+    return S.materialize(man, "manifest")
 
 
 def balance_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,7 +438,7 @@ def balance_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = S.job_dir(spark, "balance-workbooks")
     man = answers.balance_report_workbooks(_shared(_dues(spark, data_dir)), _shared(_expenses(spark, data_dir)), out)
-    return man.checkpoint(eager=True)
+    return S.materialize(man, "manifest")
 
 
 def report_calls_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,7 +449,7 @@ def report_calls_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     man = answers.report_call_workbooks(
         _bound_calls(spark, data_dir), _shared(_dues(spark, data_dir)), _shared(_expenses(spark, data_dir)), out
     )
-    return man.checkpoint(eager=True)
+    return S.materialize(man, "manifest")
 
 
 def answer_tool_calls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,7 +484,7 @@ def question_tool_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = S.job_dir(spark, "tool-router")
     scored = run(tables.read_messages(spark, data_dir), tables.read_tool_calls(spark, data_dir), out + "/model")
-    return scored.checkpoint(eager=True)
+    return S.materialize(scored, "router-scores")
 
 
 # ---------------------------------------------------------------- follow-up lists

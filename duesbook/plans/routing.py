@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duesbook.operators.messages import unique_messages
+from duesbook.session import materialize
 from duesbook.operators.tools import TOOLS
 
 
@@ -80,7 +81,7 @@ def question_tool_classifier(messages: DataFrame, calls: DataFrame, model_dir: s
     Returns ``thread_id, turn, label, predicted`` for every held-out labelled
     user message.
     """
-    ex = labelled_questions(messages, calls).checkpoint(eager=True)
+    ex = materialize(labelled_questions(messages, calls), "router-examples")
     train_set = ex.where(~is_held_out(F.col("thread_id")) & F.col("label").isin(TOOLS))
     model = train(train_set)
     if model_dir:

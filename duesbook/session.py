@@ -45,3 +45,17 @@ def job_dir(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet in a fresh folder under the shared
+    checkpoint folder and return a DataFrame reading it back.
+
+    This cuts the lineage (later stages and retries start from files on
+    shared storage) and, unlike an eager ``checkpoint()``, computes the input
+    only once.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

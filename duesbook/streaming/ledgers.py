@@ -10,9 +10,9 @@ Parquet partitioned by ``(society_id, workbook)``:
    partition pruning skip every other workbook);
 3. per workbook only the rows of the latest load seen so far are kept
    (greatest ``loaded_at``, then ``load_id``), repeats once;
-4. the result is checkpointed (cutting its lineage from the files it read)
-   and written back with dynamic partition overwrite, replacing exactly the
-   touched workbooks.
+4. the result is written once to the shared checkpoint folder (cutting its
+   lineage from the files it read) and copied back with dynamic partition
+   overwrite, replacing exactly the touched workbooks.
 
 The merge is a pure function of (stored rows, batch rows), so re-running a
 batch after a failure or restart changes nothing, and rows of a load arriving
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duesbook.operators import ingest
+from duesbook.session import materialize
 from duesbook.sources import snapshots
 
 PARTITIONS = ["society_id", "workbook"]
@@ -102,15 +103,15 @@ def merge_batch(batch_typed: DataFrame, table: str, schema: T.StructType) -> Dat
         .drop("_latest")
         .select(*schema.fieldNames())
         .distinct()
-        .checkpoint(eager=True)
     )
+    merged = materialize(merged, "merge")
     (
         merged.repartition(*PARTITIONS).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
         .parquet(table)
     )
-    return touched.checkpoint(eager=True)
+    return materialize(touched, "touched")
 
 
 def merge_dues_batch(batch_raw: DataFrame, table: str) -> DataFrame:
