@@ -59,3 +59,10 @@ def materialize(df, name: str):
     path = job_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created itself (a finished intermediate)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

@@ -10,9 +10,10 @@ Parquet partitioned by ``(society_id, workbook)``:
    partition pruning skip every other workbook);
 3. per workbook only the rows of the latest load seen so far are kept
    (greatest ``loaded_at``, then ``load_id``), repeats once;
-4. the result is written once to the shared checkpoint folder (cutting its
-   lineage from the files it read) and copied back with dynamic partition
-   overwrite, replacing exactly the touched workbooks.
+4. the result is written once to a staging folder under the shared
+   checkpoint folder (cutting its lineage from the files it read), copied
+   back with dynamic partition overwrite, replacing exactly the touched
+   workbooks, and the staging folder is removed.
 
 The merge is a pure function of (stored rows, batch rows), so re-running a
 batch after a failure or restart changes nothing, and rows of a load arriving
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duesbook.operators import ingest
-from duesbook.session import materialize
+from duesbook.session import job_dir, materialize, remove_own_dir
 from duesbook.sources import snapshots
 
 PARTITIONS = ["society_id", "workbook"]
@@ -104,13 +105,16 @@ def merge_batch(batch_typed: DataFrame, table: str, schema: T.StructType) -> Dat
         .select(*schema.fieldNames())
         .distinct()
     )
-    merged = materialize(merged, "merge")
+    staging = job_dir(spark, "merge")
+    merged.write.parquet(staging)
     (
-        merged.repartition(*PARTITIONS).write.mode("overwrite")
+        spark.read.schema(merged.schema).parquet(staging)
+        .repartition(*PARTITIONS).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
         .parquet(table)
     )
+    remove_own_dir(spark, staging)
     return materialize(touched, "touched")
 
 
