@@ -428,3 +428,53 @@ def arrears_ageing(
         "months_over_12", "oldest_month", "unpaid_months",
         (F.col("unpaid_months") * F.lit(rate)).cast(MONEY).alias("total_due"),
     )
+
+
+def society_fee_rates(dues: DataFrame) -> DataFrame:
+    """Per society and year: the fee most payments were made at.
+
+    The mode of positive amounts on occupied rows (ties go to the smaller
+    amount), how many rows paid exactly that, and its share of the paying
+    rows.  Fees differ between societies; this tells which rate a society's
+    yearly arrears should be charged at.
+    """
+    paid = dues.where(_paid_occupied() & F.col("year").isNotNull())
+    counts = paid.groupBy("society_id", "year", "amount").agg(F.count(F.lit(1)).alias("n"))
+    per_year = counts.groupBy("society_id", "year").agg(
+        F.max_by("amount", F.struct(F.col("n"), -F.col("amount"))).alias("fee"),
+        F.max("n").alias("rows_at_fee"),
+        F.sum("n").alias("paying_rows"),
+    )
+    return per_year.select(
+        "society_id", "year", F.col("fee").cast(MONEY).alias("fee"), "rows_at_fee", "paying_rows",
+        (F.col("rows_at_fee") / F.col("paying_rows")).alias("share"),
+    )
+
+
+def payment_streaks(dues: DataFrame) -> DataFrame:
+    """Per society, flat and resident: the longest run of consecutive calendar
+    months paid (occupied, positive amount, canonical labels) and when it ended.
+
+    Gaps-and-islands: within a resident's paid months in calendar order, the
+    month number minus the row number is constant along a run of consecutive
+    months, so runs are groups of that difference.  Windows are per resident,
+    so their size is bounded by one flat's history.
+    """
+    ym = F.col("year") * 12 + month_index("month")
+    months = dues.where(_paid_occupied() & is_canonical_month("month")).select(
+        "society_id", "flat_number", "name", ym.alias("ym")
+    ).distinct()
+    w = Window.partitionBy("society_id", "flat_number", "name").orderBy("ym")
+    runs = months.withColumn("island", F.col("ym") - F.row_number().over(w)).groupBy(
+        "society_id", "flat_number", "name", "island"
+    ).agg(F.count(F.lit(1)).alias("length"), F.max("ym").alias("last_ym"))
+    best = runs.groupBy("society_id", "flat_number", "name").agg(
+        F.max_by(F.struct("length", "last_ym"), F.struct("length", "last_ym")).alias("b"),
+        F.count(F.lit(1)).alias("runs"),
+    )
+    return best.select(
+        "society_id", "flat_number", "name", F.col("b.length").alias("longest_streak"),
+        F.floor(F.col("b.last_ym") / 12).cast("bigint").alias("streak_end_year"),
+        (F.col("b.last_ym") % 12 + 1).cast("int").alias("streak_end_month"),
+        "runs",
+    )

@@ -496,3 +496,11 @@ def arrears_ageing(spark: SparkSession, data_dir: str, as_of: str = "2025-12-31"
 
 def expense_spikes(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
     return expenses.expense_spikes(_expenses(spark, data_dir), factor)
+
+
+def society_fee_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dues.society_fee_rates(_dues(spark, data_dir))
+
+
+def payment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dues.payment_streaks(_dues(spark, data_dir))

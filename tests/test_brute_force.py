@@ -321,3 +321,32 @@ def test_expense_spikes(e, ep):
                 assert med in vals and med > 0 and float(r.amount) > 3 * med
                 rank = vals.index(med) + 1
                 assert abs(rank - math.ceil(0.5 * len(vals))) <= 0.01 * len(vals) + 1
+
+
+def test_society_fee_rates(d, dp):
+    paid = dp[~dp["is_vacant"] & dp["is_paid"] & dp["year"].notna()]
+    exp = set()
+    for (soc, y), g in paid.groupby(["society_id", "year"]):
+        counts = g["amount"].map(float).value_counts()
+        top = max(counts.values)
+        fee = min(a for a, n in counts.items() if n == top)
+        exp.add((soc, int(y), fee, int(top), len(g)))
+    got = spark_set(dues.society_fee_rates(d), ["society_id", "year", "fee", "rows_at_fee", "paying_rows"])
+    assert got == exp
+
+
+def test_payment_streaks(d, dp):
+    paid = dp[~dp["is_vacant"] & dp["is_paid"] & dp["month"].map(canonical)]
+    exp = set()
+    for (soc, flat, name), g in paid.groupby(["society_id", "flat_number", "name"]):
+        yms = sorted({int(m.split("_")[1]) * 12 + CANON.index(m.split("_")[0]) for m in g["month"]})
+        runs, start = [], 0
+        for i in range(1, len(yms) + 1):
+            if i == len(yms) or yms[i] != yms[i - 1] + 1:
+                runs.append((i - start, yms[i - 1]))
+                start = i
+        length, last = max(runs)
+        exp.add((soc, flat, name, length, last // 12, last % 12 + 1, len(runs)))
+    got = spark_set(dues.payment_streaks(d), [
+        "society_id", "flat_number", "name", "longest_streak", "streak_end_year", "streak_end_month", "runs"])
+    assert got == exp
