@@ -478,3 +478,27 @@ def payment_streaks(dues: DataFrame) -> DataFrame:
         (F.col("b.last_ym") % 12 + 1).cast("int").alias("streak_end_month"),
         "runs",
     )
+
+TOP_DEFAULTERS_SQL = _duck("""
+SELECT society_id, rank, flat_number, name, months_count, total_due FROM (
+  SELECT society_id, flat_number, name, count(*) AS months_count,
+         CAST(count(*) * 1000 AS DECIMAL(18,2)) AS total_due,
+         row_number() OVER (PARTITION BY society_id ORDER BY count(*) DESC, flat_number, name) AS rank
+  FROM dues WHERE NOT is_vacant AND NOT is_paid AND year = 2024
+  GROUP BY society_id, flat_number, name)
+WHERE rank <= 10
+""")
+
+LATE_PAYMENTS_SQL = _duck("""
+SELECT society_id, month, count(*) AS paid_rows,
+       CAST(count_if(date IS NOT NULL AND date >= CAST(
+           date_add(make_date(year::INT, CASE split_part(month, '_', 1)
+               WHEN 'Jan' THEN 1 WHEN 'Feb' THEN 2 WHEN 'March' THEN 3 WHEN 'April' THEN 4 WHEN 'May' THEN 5
+               WHEN 'June' THEN 6 WHEN 'July' THEN 7 WHEN 'Aug' THEN 8 WHEN 'Sep' THEN 9 WHEN 'Oct' THEN 10
+               WHEN 'Nov' THEN 11 WHEN 'Dec' THEN 12 END, 1), INTERVAL 1 MONTH) AS TIMESTAMP)) AS BIGINT) AS late_rows,
+       CAST(sum(late_charges) AS DECIMAL(18,2)) AS late_charges_sum
+FROM dues
+WHERE NOT is_vacant AND is_paid
+  AND regexp_matches(month, '^(Jan|Feb|March|April|May|June|July|Aug|Sep|Oct|Nov|Dec)_[0-9]{4}$')
+GROUP BY society_id, month
+""")
