@@ -350,3 +350,15 @@ def test_payment_streaks(d, dp):
     got = spark_set(dues.payment_streaks(d), [
         "society_id", "flat_number", "name", "longest_streak", "streak_end_year", "streak_end_month", "runs"])
     assert got == exp
+
+
+def test_year_report_lines_follow_flat_then_name(d):
+    from duesbook.plans import reports
+
+    lines = reports.pending_report_year(d, 2024).where("section_no = 2").toPandas()
+    groups = dues.pending_by_year(d, 2024).toPandas()
+    for soc, g in groups.groupby("society_id"):
+        want = [str(f) for f, _ in sorted(zip(g["flat_number"], g["name"]))]
+        got = lines[(lines["society_id"] == soc) & (lines["line_no"] > 1)].sort_values("line_no")
+        assert list(got["line_no"]) == list(range(2, len(want) + 3))
+        assert list(got["c1"])[:-1] == want and list(got["c1"])[-1] == "TOTAL"
