@@ -116,11 +116,17 @@ def _postings(size: int, ranges: int, common: np.ndarray):
     return run
 
 
-def _shared(ranges: int, common: np.ndarray, common_n: np.ndarray):
-    """For one range: per class, its shingles that other classes have too, with the number of classes."""
+def _unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
+
+
+def _shared(ranges: int, buckets: int, common: np.ndarray, common_n: np.ndarray):
+    """For one range: each class's shingles that other classes have too, with the number of classes.
+
+    Classes are packed into a row for each bucket, so that rows do not grow with classes times ranges.
+    """
     def run(table: pa.Table) -> pa.Table:
-        unpack = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-        keys, sizes, counts, shingles = unpack("keys", np.int64), unpack("sizes", np.int32), unpack("counts", np.int32), unpack("shingles", np.uint64)
+        keys, sizes, counts, shingles = (_unpacked(table, *x) for x in (("keys", np.int64), ("sizes", np.int32), ("counts", np.int32), ("shingles", np.uint64)))
         first = np.zeros(len(keys), bool)
         first[np.unique(keys, return_index=True)[1]] = True
         shingles, owner = shingles[np.repeat(first, counts)], np.repeat(np.arange(first.sum()), counts[first])
@@ -134,33 +140,41 @@ def _shared(ranges: int, common: np.ndarray, common_n: np.ndarray):
             n = np.repeat(np.diff(cut), np.diff(cut))
             keep = n > 1
             shingles, owner, n = shingles[keep], owner[keep], n[keep]
-            order = np.argsort(owner, kind="stable")
-            shingles, owner, n = shingles[order], owner[order], n[order]
-        cut = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1], [True]))) if len(owner) else np.zeros(1, np.int64)
-        who = owner[cut[:-1]]
-        packed = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)], pa.binary())
+        bucket = (words.mix(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((owner, bucket[owner]))
+        shingles, owner, n = shingles[order], owner[order], n[order].astype(np.int32)
+        start = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1]))) if len(owner) else np.empty(0, np.int64)
+        who, length = owner[start], np.diff(np.append(start, len(owner))).astype(np.int32)
+        cut = np.flatnonzero(np.concatenate(([True], bucket[who][1:] != bucket[who][:-1]))) if len(who) else np.empty(0, np.int64)
+        by_class, by_shingle = np.append(cut, len(who)), np.append(start[cut], len(owner))
+        packed = lambda x, at: pa.array([x[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
         return pa.table(
-            [pa.array(keys[who]), pa.array(sizes[who].astype(np.int64)), pa.array(np.diff(cut).astype(np.int64)), packed(shingles), packed(n.astype(np.int64))],
-            names=["key", "size", "n_shared", "shingles", "n"],
+            [pa.array(bucket[who][cut]), packed(keys[who], by_class), packed(sizes[who], by_class), packed(length, by_class), packed(shingles, by_shingle), packed(n, by_shingle)],
+            names=["bucket", "keys", "sizes", "counts", "shingles", "n"],
         )
     return run
 
 
-def _prefixes(percent: int):
-    """Order each class's shared shingles rare first and list those of its prefix, where any partner shares one."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            packed, prefix = [], []
-            for size, shared, parts, n in zip(b.column("size").to_pylist(), b.column("n_shared").to_pylist(), b.column("shingles").to_pylist(), b.column("n").to_pylist(), strict=True):
-                s, n = (np.frombuffer(b"".join(x), kind) for x, kind in ((parts, np.uint64), (n, np.int64)))
-                s = s[np.lexsort((s, n))]
-                reach = size - -(-percent * size // 100) + 1 - (size - shared)
-                packed.append(s.tobytes())
-                prefix.append(s[: max(0, reach)].view(np.int64))
-            yield pa.record_batch(
-                [b.column("id"), b.column("size"), b.column("copies"), pa.array(packed, pa.binary()), pa.array(prefix, pa.list_(pa.int64()))],
-                names=["id", "size", "copies", "shingles", "prefix"],
-            )
+def _hopeful(percent: int):
+    """For one bucket: the classes that share enough shingles to have a partner.
+
+    Their shared shingles are ordered rare first; any partner shares one of the prefix.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        keys, sizes, counts, shingles, n = (_unpacked(table, *x) for x in (("keys", np.int64), ("sizes", np.int32), ("counts", np.int32), ("shingles", np.uint64), ("n", np.int32)))
+        owner = np.repeat(keys, counts)
+        order = np.lexsort((shingles, n, owner))
+        shingles, owner = shingles[order], owner[order]
+        names, first = np.unique(keys, return_index=True)
+        at = np.append(np.searchsorted(owner, names), len(owner))
+        size, shared = sizes[first].astype(np.int64), np.diff(at)
+        near = np.flatnonzero(shared * 100 >= size * percent)
+        reach = shared - -(-percent * size // 100) + 1
+        return pa.table(
+            [pa.array(names[near]), pa.array(size[near]), pa.array([shingles[at[i] : at[i + 1]].tobytes() for i in near], pa.binary()),
+             pa.array([shingles[at[i] : at[i] + reach[i]].view(np.int64) for i in near], pa.list_(pa.int64()))],
+            names=["key", "size", "shingles", "prefix"],
+        )
     return run
 
 
@@ -247,18 +261,12 @@ def jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_column: s
 
     ranges = 1 + n_postings // INDEX_POSTINGS
     postings = texts.mapInArrow(_postings(shingle_words, ranges, common), "range long, keys binary, sizes binary, counts binary, shingles binary")
-    shared = postings.groupBy("range").applyInArrow(_shared(ranges, common, common_n), "key long, size long, n_shared long, shingles binary, n binary")
-    hopeful = (
-        shared.groupBy("key")
-        .agg(F.max("size").alias("size"), F.sum("n_shared").alias("n_shared"), F.collect_list("shingles").alias("shingles"), F.collect_list("n").alias("n"))
-        .where(F.col("n_shared") * 100 >= F.col("size") * percent)
-        .join(classes.where("first is not null").select("key", F.col("first").alias("id"), "copies"), "key")
-    )
-    hopeful = session.materialize(
-        hopeful.select("id", "size", "copies", "n_shared", "shingles", "n").mapInArrow(
-            _prefixes(percent), "id long, size long, copies long, shingles binary, prefix array<long>"
-        ), "near-copies",
+    shared = postings.groupBy("range").applyInArrow(
+        _shared(ranges, ranges, common, common_n), "bucket long, keys binary, sizes binary, counts binary, shingles binary, n binary"
     )
+    hopeful = shared.groupBy("bucket").applyInArrow(_hopeful(percent), "key long, size long, shingles binary, prefix array<long>")
+    first = classes.where("first is not null").select("key", F.col("first").alias("id"), "copies")
+    hopeful = session.materialize(hopeful.join(first, "key").drop("key"), "near-copies")
 
     keys = hopeful.select("id", F.explode("prefix").alias("shingle"))
     hubs = keys.groupBy("shingle").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesbook.llm import jaccard, packing
+from duesbook.llm import jaccard, language, packing, pages, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,3 +23,29 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces with their places in training sequences of 1024 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer, end_id=2)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = pages.extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled three quarters that aren't held out."""
+    documents = _table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    learned = language.learn_languages(documents.where("not held_out"))
+    found = language.identify_language(documents.select("doc_id", "held_out", "text"), learned)
+    return found.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), F.col("language").alias("lang_pred"), F.col("margin").alias("score"), "accepted")
+
+
+URL_RULES = [urls.Rule(urls.BLOCK, "net"), urls.Rule(urls.ALLOW, "example.net", "/en/"), urls.Rule(urls.BLOCK, "example.com", "/de/"), urls.Rule(urls.ALLOW, "org", "/fr/")]
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every page's address: that of the longest rule, else of trees trained on what the rules decide."""
+    rows = _table(spark, data_dir, "pages").select("page_id", "url")
+    rows = urls.apply_rules(rows.withColumns({"host": urls.host_of(F.col("url")), "path": urls.path_of(F.col("url"))}), URL_RULES)
+    judged = urls.judge_urls(rows, rows.select("url", F.col("ruled").alias("verdict")))
+    verdict = F.coalesce("ruled", F.when(F.col("blocked") >= 0.5, urls.BLOCK).otherwise(urls.ALLOW))
+    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "blocked")
