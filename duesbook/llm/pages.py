@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import html
 import re
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duesbook.llm.sequences import common_subsequence
 from duesbook.llm.urls import host_of, path_of
 
 #: Elements that end no line.
@@ -101,28 +100,9 @@ def lines_of(page: str) -> list[Line]:
 
 
 def shared_lines(a: list[Line], b: list[Line]) -> tuple[set[int], set[int]]:
-    """Positions of the lines in a longest common subsequence; a line's nth copy is matched with the other's nth."""
-    def numbered(lines: list[Line]) -> Iterator[tuple[str, int]]:
-        seen: Counter[str] = Counter()
-        for text, _, _ in lines:
-            seen[text] += 1
-            yield text, seen[text]
-
-    where = {key: j for j, key in enumerate(numbered(b))}
-    pairs = [(i, where[key]) for i, key in enumerate(numbered(a)) if key in where]
-    ends: list[int] = []  # for each length, the least end in b, and which pair it is
-    last, before = [], []
-    for k, (_, j) in enumerate(pairs):
-        n = bisect_left(ends, j)
-        before.append(last[n - 1] if n else -1)
-        ends[n : n + 1], last[n : n + 1] = [j], [k]
-    k = last[-1] if last else -1
-    in_a, in_b = set(), set()
-    while k >= 0:
-        in_a.add(pairs[k][0])
-        in_b.add(pairs[k][1])
-        k = before[k]
-    return in_a, in_b
+    """Positions in either of the lines in a longest common subsequence."""
+    pairs = common_subsequence([x[0] for x in a], [x[0] for x in b])
+    return {i for i, _ in pairs}, {j for _, j in pairs}
 
 
 def main_text(lines: list[Line], shared: set[int]) -> str:

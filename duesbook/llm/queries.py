@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesbook.llm import jaccard, language, packing, pages, urls
+from duesbook.llm import jaccard, language, packing, pages, passages, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,8 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = urls.judge_urls(rows, rows.select("url", F.col("ruled").alias("verdict")))
     verdict = F.coalesce("ruled", F.when(F.col("blocked") >= 0.5, urls.BLOCK).otherwise(urls.ALLOW))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "blocked")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too, exactly or with small edits."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
