@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesbook.llm import jaccard, language, packing, pages, passages, urls
+from duesbook.llm import jaccard, language, near_vectors, nearest, packing, pages, passages, pieces, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,22 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too, exactly or with small edits."""
     return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with the number of its near copies (cosine 0.9) and the class that they form."""
+    return near_vectors.link_near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    return nearest.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether decoding them gives its text back."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = pieces.decode_texts(pieces.encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), model), model)
+    restored = F.coalesce("decoded", F.lit("")) == F.translate(F.coalesce("text", F.lit("")), pieces.SPACE, " ")
+    return found.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", restored.alias("restored"))
