@@ -108,7 +108,7 @@ class Encoder:
         self.width = self.names.dtype.itemsize // 4
         self.ends = np.array([v.text[i] + "\U0010ffff" for i in v.pieces])
         self.ids, self.lengths = np.array(v.pieces, np.int64), np.char.str_len(self.names)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def learn(self, words: list[str]) -> None:
         """Encode words that are new and remember them."""
@@ -150,9 +150,9 @@ class Encoder:
                 i = int(last[at])
                 ids += [i] if i >= 0 else [self.vocabulary.bytes[x] for x in reversed(chr(text[at - 1]).encode())]
                 at = int(came[at])
-            self.known[word] = ids[::-1]
+            self.known[word] = tuple(ids[::-1])
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         words = [re.findall(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
@@ -165,7 +165,7 @@ class Encoder:
                 new, size = [], 0
         if new:
             self.learn(new)
-        return [list(chain.from_iterable(map(self.known.__getitem__, w))) for w in words]
+        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, w)), np.int32) for w in words]
 
 
 @cache
@@ -209,8 +209,11 @@ def decode_texts(tokens: DataFrame, model_file: str, ids_column: str = "token_id
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = _spelled(model_file)
         for b in batches:
-            texts = [ids and b"".join(map(spelled.__getitem__, ids)) for ids in b.column(ids_column).to_pylist()]
-            yield _replace(b, "decoded", pa.array([None if t is None else (t or b"").removeprefix(b" ").decode("utf-8", "replace") if t else "" for t in texts], pa.string()))
+            texts = [
+                b"".join(map(spelled.__getitem__, ids.values.to_numpy().tolist())).removeprefix(b" ").decode("utf-8", "replace") if ids.is_valid else None
+                for ids in b.column(ids_column)
+            ]
+            yield _replace(b, "decoded", pa.array(texts, pa.string()))
 
     rows = tokens.drop("decoded")
     return rows.mapInArrow(run, rows.select("*", F.lit("").alias("decoded")).schema)

@@ -22,7 +22,7 @@ def test_ids_equal_those_of_the_library(model):
     texts += [" ", "   x  ", "a\x00b▁c", "aaaaaaaaaaaaaaaaaaaaaaa", "<s> </s> <0x41>", "漢字 🙂\n\n\t é", "▁", "\x00", "x" * 5000, "=" * 300 + " " * 200]
     encoder = Encoder(FILE)
     for text, ids in zip(texts, encoder.encode(texts), strict=True):
-        assert ids == model.encode(text), text
+        assert ids.tolist() == model.encode(text), text
 
 
 def test_round_trip_of_whole_texts(spark, model):
