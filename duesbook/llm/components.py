@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duesbook import session
+from duesbook.llm.scratch import Scratch
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(
         F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v"))
     ).distinct()
-    edges = session.materialize(edges, "links")
+    scratch = Scratch(links.sparkSession)
+    edges = scratch.write(edges, "links")
     while not _are_stars(edges):
         # Large star: the larger neighbours of each node move to its smallest neighbour.
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -31,7 +32,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         own = least.select("u", F.col("m").alias("v"))
-        edges = session.materialize(small.unionByName(own).distinct(), "links")
+        before, edges = edges, scratch.write(small.unionByName(own).distinct(), "links")
+        scratch.remove(before)
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
 
 

@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duesbook import session
 from duesbook.llm import words
 from duesbook.llm.components import connected_components
+from duesbook.llm.scratch import Scratch
 
 #: Postings that one index task holds, postings sent at once, and texts in one block of a cell.
 INDEX_POSTINGS, SEND_POSTINGS, BLOCK_TEXTS = 3_000_000, 1_500_000, 256
@@ -247,9 +247,9 @@ def jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_column: s
     nothing, not even each other.  Rows with a null id take part as texts; their
     component_id is null if no linked row has an id.  Other columns are ignored.
     """
-    spark = documents.sparkSession
+    scratch = Scratch(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    rows = session.materialize(
+    rows = scratch.write(
         texts.mapInArrow(_classes_of(shingle_words), "id long, n_shingles long, key long, frequent array<struct<shingle:long,n:long>>"), "shingle-sets"
     )
     members = rows.select("id", "n_shingles", "key")
@@ -266,12 +266,12 @@ def jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_column: s
     )
     hopeful = shared.groupBy("bucket").applyInArrow(_hopeful(percent), "key long, size long, shingles binary, prefix array<long>")
     first = classes.where("first is not null").select("key", F.col("first").alias("id"), "copies")
-    hopeful = session.materialize(hopeful.join(first, "key").drop("key"), "near-copies")
+    hopeful = scratch.write(hopeful.join(first, "key").drop("key"), "near-copies")
 
     keys = hopeful.select("id", F.explode("prefix").alias("shingle"))
     hubs = keys.groupBy("shingle").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     cells = connected_components(keys.join(hubs, "shingle").select("id", "hub"), "id", "hub")
-    cells = session.materialize(
+    cells = scratch.write(
         cells.select(F.col("node").alias("id"), F.col("component").alias("cell")).unionByName(cells.select(F.col("component").alias("id"), F.col("component").alias("cell")).distinct()), "cells"
     )
     n_blocks = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("n_blocks"))
@@ -286,9 +286,10 @@ def jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_column: s
         F.when(F.col("n_blocks") > 1, F.col("cell")).otherwise(-1 - F.pmod(F.xxhash64("cell"), F.lit(n_groups))).alias("cell"),
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
     )
-    links = session.materialize(
+    links = scratch.write(
         placed.groupBy("cell", "low", "high").applyInArrow(_compare(percent), "id long, reaches long, links long"), "text-links"
     )
+    scratch.remove(hopeful, cells)
     reached = connected_components(links, "id", "reaches")
     n_links = links.groupBy("id").agg(F.sum("links").alias("links"))
     found = classes.select("key", "first", "copies").join(n_links, F.col("first") == n_links["id"], "left").drop("id").join(

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duesbook import session
 from duesbook.llm import vectors
 from duesbook.llm.components import connected_components
+from duesbook.llm.scratch import Scratch
 
 #: Vectors for each centre, centres at most, vectors sampled for each, and centres that a vector is dealt to.
 CENTRE_VECTORS, CENTRES, SAMPLED, OVERLAP = 500, 2000, 20, 3
@@ -182,9 +182,9 @@ def link_near_vectors(embeddings: DataFrame, cosine: float = 0.9, id_column: str
     zero, not finite, of another length) and rows with a null id link with
     nothing.  Equal vectors are compared once.  Other columns are ignored.
     """
-    spark = embeddings.sparkSession
+    scratch = Scratch(embeddings.sparkSession)
     rows = vectors.comparable(embeddings, id_column, vector_column).withColumn("key", F.xxhash64("vector"))
-    distinct = session.materialize(rows.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
+    distinct = scratch.write(rows.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
     n = distinct.count()
     n_centres = min(CENTRES, 1 + n // CENTRE_VECTORS)
     chosen = distinct.where(F.pmod(F.xxhash64("key", F.lit(1)), F.lit(1_000_000)) < int(1e6 * min(1, 2 * SAMPLED * n_centres / max(n, 1)))).select("vector").toArrow()
@@ -192,7 +192,7 @@ def link_near_vectors(embeddings: DataFrame, cosine: float = 0.9, id_column: str
     sample = sample / np.abs(sample).max(1, keepdims=True)
     centres = find_centres(sample / np.linalg.norm(sample, axis=1, keepdims=True), min(n_centres, len(sample)))
 
-    dealt = session.materialize(distinct.select("id", "copies", "vector").mapInArrow(_deal(centres), "id long, copies long, unit array<double>, shard long, home boolean"), "vector-shards")
+    dealt = scratch.write(distinct.select("id", "copies", "vector").mapInArrow(_deal(centres), "id long, copies long, unit array<double>, shard long, home boolean"), "vector-shards")
     blocks = dealt.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
     placed = dealt.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     placed = placed.select(
@@ -200,10 +200,11 @@ def link_near_vectors(embeddings: DataFrame, cosine: float = 0.9, id_column: str
         (F.col("block") <= F.col("other")).alias("left"), (F.col("block") >= F.col("other")).alias("right"),
     )
     edges = placed.select("id", "unit", "shard", "low", "high").groupBy("shard", "low", "high").applyInArrow(_build, "id long, neighbour long")
-    graph = session.materialize(edges.groupBy("id").agg(F.collect_set("neighbour").alias("neighbours")), "vector-graph")
+    graph = scratch.write(edges.groupBy("id").agg(F.collect_set("neighbour").alias("neighbours")), "vector-graph")
     groups = placed.join(graph, "id", "left").withColumn("neighbours", F.coalesce("neighbours", F.array().cast("array<long>")))
-    links = session.materialize(groups.groupBy("shard", "low", "high").applyInArrow(_link(cosine), "id long, reaches long, links long"), "vector-links")
+    links = scratch.write(groups.groupBy("shard", "low", "high").applyInArrow(_link(cosine), "id long, reaches long, links long"), "vector-links")
 
+    scratch.remove(dealt, graph)
     reached = connected_components(links, "id", "reaches")
     found = distinct.select("key", "id", "copies").join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(reached, F.col("id") == F.col("node"), "left")
     found = found.select("key", F.coalesce("component", "id").alias("component"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))

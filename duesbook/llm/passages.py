@@ -185,9 +185,11 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
 
     margin = WINDOW + SEED_WORDS
     for own, a, b, name in (("id", "p0", "p1", "words"), ("first_id", "q0", "q1", "first_words")):
-        texts_words = rows.select(F.col("id").alias(own), F.col("words").alias("all_words"))
+        # The same columns both times, so that Spark shuffles the words once.
+        spelled = rows.select(F.col("id").alias("text_id"), F.col("words").alias("all_words"))
         begin = F.greatest(F.col(a) - margin, F.lit(0))
-        chains = chains.join(texts_words, own).withColumns({a[0]: begin, name: F.substring("all_words", 2 * begin + 1, 2 * (F.col(b) + SEED_WORDS + margin - begin))}).drop("all_words")
+        part = F.substring("all_words", 2 * begin + 1, 2 * (F.col(b) + SEED_WORDS + margin - begin))
+        chains = chains.join(spelled, F.col(own) == F.col("text_id")).withColumns({a[0]: begin, name: part}).drop("text_id", "all_words")
     pieces = chains.select("id", "first_id", "p", "q", "words", "first_words").mapInArrow(
         _align_all, "id long, begin long, end long, equal long, first_id long, first_begin long, first_end long"
     ).where(F.col("equal") >= similarity * F.greatest(F.col("end") - F.col("begin"), F.col("first_end") - F.col("first_begin")))
