@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 #: Characters indexed at once, and distinct words a worker remembers.
-INDEX_CHARS, REMEMBERED = 500_000, 1_000_000
+INDEX_CHARS, REMEMBERED = 200_000, 400_000
 _START, _NONE, _NEVER = -1, -2, 2**31
 
 
@@ -132,7 +132,7 @@ class Encoder:
 
         word_begin = np.repeat(begin, length + 1)[: size + 1]
         depth = end - word_begin[start]
-        by_end = np.argsort(depth, kind="stable")
+        by_end = np.argsort(depth.astype(np.int16) if depth.max(initial=0) < 2**15 else depth, kind="stable")
         start, end, piece, depth = start[by_end], end[by_end], piece[by_end], depth[by_end]
         last, came = np.full(size + 1, _NEVER, np.int64), np.zeros(size + 1, np.int64)
         first = np.zeros(size + 1, bool)
