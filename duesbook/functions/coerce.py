@@ -30,7 +30,7 @@ def _c(col: Column | str) -> Column:
 
 def parse_whole(s: Column) -> Column:
     """Whole-valued number text (already stripped) as bigint, else null."""
-    d = s.try_cast("decimal(38,6)")
+    d = s.try_cast("decimal(38,18)")  # fewer places would round 101.0000001 to a whole number
     return F.when(d == F.floor(d), d).try_cast("bigint")
 
 

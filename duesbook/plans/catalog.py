@@ -275,19 +275,13 @@ def tool_call_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def _shared(df: DataFrame) -> DataFrame:
-    """Ledgers here are already snapshot reads, cheap to scan from several
-    branches of one plan."""
-    return df
-
-
 def pending_report_month(
     spark: SparkSession, data_dir: str, month: str | None = "march 2024",
     generated_at: str = "2026-01-01 00:00:00",
 ) -> DataFrame:
     from duesbook.plans import reports
 
-    return reports.pending_report_month(_shared(_dues(spark, data_dir)), month, generated_at)
+    return reports.pending_report_month(_dues(spark, data_dir), month, generated_at)
 
 
 def pending_report_year(
@@ -296,7 +290,7 @@ def pending_report_year(
 ) -> DataFrame:
     from duesbook.plans import reports
 
-    return reports.pending_report_year(_shared(_dues(spark, data_dir)), year, rate, generated_at)
+    return reports.pending_report_year(_dues(spark, data_dir), year, rate, generated_at)
 
 
 def balance_report(
@@ -306,71 +300,74 @@ def balance_report(
     from duesbook.plans import reports
 
     return reports.balance_report(
-        _shared(_dues(spark, data_dir)), _shared(_expenses(spark, data_dir)), Period(month, year),
+        _dues(spark, data_dir), _expenses(spark, data_dir), Period(month, year),
         generated_at,
     )
 
 
 # ---------------------------------------------------------------- streams
+#
+# `base` is the folder that keeps a stream's tables and progress: a later call with
+# the same folder resumes there.  Without one, each call starts in a new folder.
 
 
-def dues_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dues_ingest_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Drain the dues rows as a stream into a ledger table; return its snapshot."""
     from duesbook.streaming import ledgers
 
-    base = S.job_dir(spark, "dues-stream")
+    base = base or S.job_dir(spark, "dues-stream")
     stream = tables.read_stream(spark, data_dir, "dues_rows")
     ledgers.ingest_dues_stream(stream, base + "/table", base + "/checkpoint")
     return ledgers.dues_snapshot(spark, base + "/table")
 
 
-def expense_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def expense_ingest_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Drain the expense rows as a stream into a ledger table; return its snapshot."""
     from duesbook.streaming import ledgers
 
-    base = S.job_dir(spark, "expense-stream")
+    base = base or S.job_dir(spark, "expense-stream")
     stream = tables.read_stream(spark, data_dir, "expense_rows")
     ledgers.ingest_expenses_stream(stream, base + "/table", base + "/checkpoint")
     return ledgers.expenses_snapshot(spark, base + "/table")
 
 
-def incremental_dues_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_dues_refresh(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Bring the dues ledger table up to date with every delivery file not yet
-    merged, one file per batch, then return the snapshot.  Progress is kept in
-    the run's checkpoint folder, so a rerun resumes after the last merged file."""
+    merged, one file per batch, then return the snapshot.  A rerun
+    with the same ``base`` resumes after the last merged file."""
     from duesbook.streaming import ledgers
 
-    base = S.job_dir(spark, "dues-refresh")
+    base = base or S.job_dir(spark, "dues-refresh")
     stream = tables.read_stream(spark, data_dir, "dues_rows", files_per_batch=1)
     ledgers.ingest_dues_stream(stream, base + "/table", base + "/checkpoint")
     return ledgers.dues_snapshot(spark, base + "/table")
 
 
-def incremental_expense_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_expense_refresh(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Incremental refresh of the expense ledger table, as for dues."""
     from duesbook.streaming import ledgers
 
-    base = S.job_dir(spark, "expense-refresh")
+    base = base or S.job_dir(spark, "expense-refresh")
     stream = tables.read_stream(spark, data_dir, "expense_rows", files_per_batch=1)
     ledgers.ingest_expenses_stream(stream, base + "/table", base + "/checkpoint")
     return ledgers.expenses_snapshot(spark, base + "/table")
 
 
-def thread_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def thread_history_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Keep thread histories current from the message stream; return the latest rows."""
     from duesbook.streaming import derived
 
-    base = S.job_dir(spark, "thread-stream")
+    base = base or S.job_dir(spark, "thread-stream")
     updates = derived.thread_history_updates(tables.read_stream(spark, data_dir, "messages"))
     derived.run_changelog(updates, base + "/table", base + "/checkpoint")
     return derived.latest_rows(spark, base + "/table", ["thread_id"]).select("thread_id", "messages")
 
 
-def assemble_replies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_replies_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Keep assembled replies current from the reply-piece stream."""
     from duesbook.streaming import derived
 
-    base = S.job_dir(spark, "reply-stream")
+    base = base or S.job_dir(spark, "reply-stream")
     updates = derived.reply_updates(tables.read_stream(spark, data_dir, "reply_chunks"))
     derived.run_changelog(updates, base + "/table", base + "/checkpoint")
     return derived.latest_rows(spark, base + "/table", ["thread_id", "turn"]).select(
@@ -378,11 +375,11 @@ def assemble_replies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Keep every society's balance grid current from both ledger streams."""
     from duesbook.streaming import derived, ledgers
 
-    base = S.job_dir(spark, "balance-stream")
+    base = base or S.job_dir(spark, "balance-stream")
     job = derived.BalanceStream(base)
     stream = derived.tag_ledgers(
         tables.read_stream(spark, data_dir, "dues_rows"), tables.read_stream(spark, data_dir, "expense_rows")
@@ -391,11 +388,11 @@ def balance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result(spark)
 
 
-def pending_year_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_year_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Keep every year's arrears list current from the dues stream."""
     from duesbook.streaming import derived, ledgers
 
-    base = S.job_dir(spark, "pending-stream")
+    base = base or S.job_dir(spark, "pending-stream")
     job = derived.PendingYearStream(base)
     ledgers.run_stream(tables.read_stream(spark, data_dir, "dues_rows"), job.on_batch, base + "/checkpoint")
     return job.result(spark)
@@ -417,7 +414,7 @@ def answer_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = S.job_dir(spark, "tool-answers")
     ans = answers.answer_tool_calls(
-        _bound_calls(spark, data_dir), _shared(_dues(spark, data_dir)), _shared(_expenses(spark, data_dir))
+        _bound_calls(spark, data_dir), _dues(spark, data_dir), _expenses(spark, data_dir)
     )
     ans.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -428,7 +425,7 @@ def pending_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     from duesbook.plans import answers
 
     out = S.job_dir(spark, "pending-workbooks")
-    man = answers.pending_report_workbooks(_shared(_dues(spark, data_dir)), out)
+    man = answers.pending_report_workbooks(_dues(spark, data_dir), out)
     return S.materialize(man, "manifest")
 
 
@@ -437,7 +434,7 @@ def balance_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     from duesbook.plans import answers
 
     out = S.job_dir(spark, "balance-workbooks")
-    man = answers.balance_report_workbooks(_shared(_dues(spark, data_dir)), _shared(_expenses(spark, data_dir)), out)
+    man = answers.balance_report_workbooks(_dues(spark, data_dir), _expenses(spark, data_dir), out)
     return S.materialize(man, "manifest")
 
 
@@ -447,22 +444,23 @@ def report_calls_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = S.job_dir(spark, "call-workbooks")
     man = answers.report_call_workbooks(
-        _bound_calls(spark, data_dir), _shared(_dues(spark, data_dir)), _shared(_expenses(spark, data_dir)), out
+        _bound_calls(spark, data_dir), _dues(spark, data_dir), _expenses(spark, data_dir), out
     )
     return S.materialize(man, "manifest")
 
 
-def answer_tool_calls_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_tool_calls_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Answer the tool-call stream against snapshots of both ledgers taken
     when the job starts; each call is answered once."""
     from duesbook.streaming import derived, ledgers
 
-    base = S.job_dir(spark, "answer-stream")
+    base = base or S.job_dir(spark, "answer-stream")
     for raw, clean, name in (
         (tables.read_dues_rows(spark, data_dir), ingest.clean_dues, "dues"),
         (tables.read_expense_rows(spark, data_dir), ingest.clean_expenses, "expenses"),
     ):
-        snapshots.write_snapshot(clean(raw), f"{base}/{name}/snapshot")
+        if not ledgers.path_exists(spark, f"{base}/{name}/snapshot/_SUCCESS"):
+            snapshots.write_snapshot(clean(raw), f"{base}/{name}/snapshot")
     job = derived.ToolCallAnswers(base, f"{base}/dues/snapshot", f"{base}/expenses/snapshot")
     ledgers.run_stream(tables.read_stream(spark, data_dir, "tool_calls"), job.on_batch, base + "/checkpoint")
     return job.result(spark)

@@ -106,10 +106,16 @@ def read_reply_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read one raw table of ``data_dir`` as a stream of its files, in file order.
 
-    New files dropped into the folder under the table's name are picked up as
-    they arrive; each micro-batch takes at most ``files_per_batch`` files.
+    A table that is a folder is streamed as such.  Otherwise its files are
+    ``<name>.parquet`` and later deliveries named ``<name>-<anything>.parquet``.
+    New files are picked up as they arrive; each micro-batch takes at most
+    ``files_per_batch`` files.
     """
-    r = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    r = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(data_dir)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return r.parquet(table_path(data_dir, name))
+    return r.option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(data_dir)

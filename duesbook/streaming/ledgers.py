@@ -1,26 +1,15 @@
 """Continuous ingest: delivered sheet rows stream in, the snapshot stays current.
 
-Each micro-batch (``foreachBatch``) is merged into a ledger table stored as
-Parquet partitioned by ``(society_id, workbook)``:
-
-1. the batch's rows are cleaned with the batch rules of
-   :mod:`duesbook.operators.ingest`;
-2. the stored rows of the workbooks the batch touches are read back (only
-   those partitions: a semi-join on the partition columns lets dynamic
-   partition pruning skip every other workbook);
-3. per workbook only the rows of the latest load seen so far are kept
-   (greatest ``loaded_at``, then ``load_id``), repeats once;
-4. the result is written once to a staging folder under the shared
-   checkpoint folder (cutting its lineage from the files it read), copied
-   back with dynamic partition overwrite, replacing exactly the touched
-   workbooks, and the staging folder is removed.
-
-The merge is a pure function of (stored rows, batch rows), so re-running a
-batch after a failure or restart changes nothing, and rows of a load arriving
-late or twice land where they belong.  Dropped rows stay in the table with
-``kept = false``: that is the quarantine.  Streaming progress lives in the
-query's checkpoint location; a restarted query resumes after the last
-committed batch.
+Each micro-batch (``foreachBatch``) is cleaned and written to a folder of its
+own, ``batch_id=<n>``, under the ledger table; nothing that is already there is
+changed.  A batch that is replayed after a stop rewrites only its own folder,
+with the same rows.  Readers keep, for each workbook, the rows of the latest
+load that any batch has brought (greatest ``loaded_at``, then ``load_id``),
+repeats once, so late and repeated deliveries land where they belong.  Dropped
+rows stay in the table with ``kept = false``: that is the quarantine.
+
+Streaming progress lives in the query's checkpoint location; a restarted query
+resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -32,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duesbook.operators import ingest
-from duesbook.session import job_dir, materialize, remove_own_dir
 from duesbook.sources import snapshots
 
 PARTITIONS = ["society_id", "workbook"]
@@ -83,59 +71,39 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_stored(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table)
-
-
-def merge_batch(batch_typed: DataFrame, table: str, schema: T.StructType) -> DataFrame:
-    """Merge cleaned batch rows into the ledger table; returns the touched workbooks."""
-    spark = batch_typed.sparkSession
-    new = batch_typed.select(*schema.fieldNames())
-    touched = new.select(*PARTITIONS).distinct()
-    if path_exists(spark, table):
-        old = read_stored(spark, table, schema).join(touched, PARTITIONS, "left_semi")
-        rows = old.unionByName(new)
-    else:
-        rows = new
-    latest = rows.groupBy("workbook").agg(F.max(F.struct("loaded_at", "load_id")).alias("_latest"))
-    merged = (
-        rows.join(latest, "workbook")
-        .where(F.struct("loaded_at", "load_id") == F.col("_latest"))
-        .drop("_latest")
-        .select(*schema.fieldNames())
-        .distinct()
-    )
-    staging = job_dir(spark, "merge")
-    merged.write.parquet(staging)
-    (
-        spark.read.schema(merged.schema).parquet(staging)
-        .repartition(*PARTITIONS).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(table)
-    )
-    remove_own_dir(spark, staging)
-    return materialize(touched, "touched")
+def read_stored(spark: SparkSession, table: str, schema: T.StructType, workbooks: DataFrame | None = None) -> DataFrame:
+    """The rows of each workbook's latest load; of these ``workbooks`` only, if given."""
+    rows = spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
+    if workbooks is not None:
+        rows = rows.join(workbooks, PARTITIONS, "left_semi")
+    latest = rows.groupBy(*PARTITIONS).agg(F.max(F.struct("loaded_at", "load_id")).alias("_latest"))
+    current = rows.join(latest, PARTITIONS).where(F.struct("loaded_at", "load_id") == F.col("_latest"))
+    return current.select(*schema.fieldNames()).distinct()
+
+
+def merge_batch(batch_typed: DataFrame, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """Add a batch's cleaned rows to the ledger table; returns the touched workbooks."""
+    folder = f"{table}/batch_id={batch_id}"
+    batch_typed.select(*schema.fieldNames()).write.mode("overwrite").parquet(folder)
+    return batch_typed.sparkSession.read.schema(schema).parquet(folder).select(*PARTITIONS).distinct()
 
 
-def merge_dues_batch(batch_raw: DataFrame, table: str) -> DataFrame:
-    return merge_batch(_typed_dues_batch(batch_raw), table, DUES_STORED)
+def merge_dues_batch(batch_raw: DataFrame, table: str, batch_id: int = 0) -> DataFrame:
+    return merge_batch(_typed_dues_batch(batch_raw), table, DUES_STORED, batch_id)
 
 
-def merge_expenses_batch(batch_raw: DataFrame, table: str) -> DataFrame:
-    return merge_batch(_typed_expenses_batch(batch_raw), table, EXPENSES_STORED)
+def merge_expenses_batch(batch_raw: DataFrame, table: str, batch_id: int = 0) -> DataFrame:
+    return merge_batch(_typed_expenses_batch(batch_raw), table, EXPENSES_STORED, batch_id)
 
 
-def dues_snapshot(spark: SparkSession, table: str) -> DataFrame:
+def dues_snapshot(spark: SparkSession, table: str, workbooks: DataFrame | None = None) -> DataFrame:
     """The current cleaned dues ledger held by an ingest table."""
-    s = read_stored(spark, table, DUES_STORED)
-    return s.where("kept").select(*ingest.DUES_COLUMNS)
+    return read_stored(spark, table, DUES_STORED, workbooks).where("kept").select(*ingest.DUES_COLUMNS)
 
 
-def expenses_snapshot(spark: SparkSession, table: str) -> DataFrame:
+def expenses_snapshot(spark: SparkSession, table: str, workbooks: DataFrame | None = None) -> DataFrame:
     """The current cleaned expense ledger held by an ingest table."""
-    s = read_stored(spark, table, EXPENSES_STORED)
-    return s.where("kept").select(*ingest.EXPENSE_COLUMNS)
+    return read_stored(spark, table, EXPENSES_STORED, workbooks).where("kept").select(*ingest.EXPENSE_COLUMNS)
 
 
 def dues_quarantine(spark: SparkSession, table: str) -> DataFrame:
@@ -166,9 +134,9 @@ def run_stream(
 
 def ingest_dues_stream(stream: DataFrame, table: str, checkpoint: str, **kw):
     """Keep the dues ledger table at ``table`` current from a stream of raw dues rows."""
-    return run_stream(stream, lambda df, _id: merge_dues_batch(df, table), checkpoint, **kw)
+    return run_stream(stream, lambda df, n: merge_dues_batch(df, table, n), checkpoint, **kw)
 
 
 def ingest_expenses_stream(stream: DataFrame, table: str, checkpoint: str, **kw):
     """Keep the expense ledger table at ``table`` current from a stream of raw expense rows."""
-    return run_stream(stream, lambda df, _id: merge_expenses_batch(df, table), checkpoint, **kw)
+    return run_stream(stream, lambda df, n: merge_expenses_batch(df, table, n), checkpoint, **kw)

@@ -6,12 +6,9 @@ from pyspark.sql import functions as F
 from duesbook.functions import coerce, months, text
 
 LABELS = [
-    ("january_2024", "Jan_2024"), ("MARCH_2025", "March_2025"), ("jun_2024", "June_2024"),
-    ("July 2025", "July_2025"), ("september_2024", "Sep_2024"), ("sept_2024", "Sep_2024"),
-    (" apr_2024 ", "April_2024"), ("may\t2024", "May_2024"), ("Jan-2024", "Jan-2024"),
-    ("Jan_24", "Jan_24"), ("2024_Jan", "2024_Jan"), ("Jan  2024", "Jan  2024"),
-    (" Foo 2024 ", "Foo 2024"), ("", ""), (None, None), ("　Dec 2024\x85", "Dec_2024"),
-    ("Arrears_2024", "Arrears_2024"), ("opening balance", "opening balance"),
+    ("feb_2021", "Feb_2021"), ("FEBRUARY 2021", "Feb_2021"), ("August_2019", "Aug_2019"), ("\toct 2022 ", "Oct_2022"), ("sept 2020", "Sep_2020"),
+    ("April_2025", "April_2025"), ("november\t2023", "Nov_2023"), ("Dec-2020", "Dec-2020"), ("Aug_21", "Aug_21"), ("2022_Oct", "2022_Oct"),
+    ("Feb  2021", "Feb  2021"), (" Deposit 2020 ", "Deposit 2020"), ("", ""), (None, None), ("\u3000Nov 2019\x85", "Nov_2019"), ("closing balance", "closing balance"),
 ]
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from duesbook.operators import dues as dues_ops
 from duesbook.operators import balance, ingest, messages
+from duesbook.plans import catalog
 from duesbook.sources import tables
 from duesbook.streaming import derived, ledgers
 
@@ -91,3 +92,26 @@ def test_conversation_streams_equal_batch(spark):
     derived.run_changelog(upd, base + "/r", base + "/ck2")
     got = derived.latest_rows(spark, base + "/r", ["thread_id", "turn"]).select("thread_id", "turn", "reply", "chunks")
     same(got, messages.assemble_replies(tables.read_reply_chunks(spark, data_dir("odd"))))
+
+
+def test_refresh_of_a_folder_table_resumes_after_a_stop_inside_a_batch(spark, odd_dues, monkeypatch):
+    src, base = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="base-")
+    folder = os.path.join(src, "dues_rows.parquet")
+    os.mkdir(folder)
+    split_table("dues_rows", 4, folder, 0, 3)
+    pq.write_table(pq.read_table(os.path.join(data_dir("odd"), "dues_rows.parquet")).slice(0, 9), os.path.join(src, "dues_rows_old.parquet"))
+    merge, calls = ledgers.merge_dues_batch, []
+
+    def stopped(batch, table, batch_id):
+        merge(batch, table, batch_id)
+        calls.append(batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped after writing, before the batch counts as done")
+
+    monkeypatch.setattr(ledgers, "merge_dues_batch", stopped)
+    with pytest.raises(Exception, match="stopped after writing"):
+        catalog.incremental_dues_refresh(spark, src, base)
+    monkeypatch.setattr(ledgers, "merge_dues_batch", merge)
+    split_table("dues_rows", 4, folder, 3)
+    same(catalog.incremental_dues_refresh(spark, src, base), odd_dues)
+    assert calls == [0, 1]
