@@ -23,7 +23,9 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 #: Characters indexed at once, and distinct words a worker remembers.
-INDEX_CHARS, REMEMBERED = 200_000, 400_000
+INDEX_CHARS, REMEMBERED = 200_000, 600_000
+#: Pairs of pieces whose answer is remembered, as a power of 2.
+MEMO_BITS = 20
 _START, _NONE, _NEVER = -1, -2, 2**31
 
 
@@ -48,7 +50,7 @@ class Vocabulary:
         made_of = {i: self._last_merge(self.text[i]) for i in usual}
         self.pieces = [i for i in usual if made_of[i] is not None]
         self.right, self.left = self._borders(made_of, 1), self._borders(made_of, 0)
-        self.known, self.fits = np.empty(0, np.int64), np.empty(0, bool)
+        self.known, self.fits = np.full(1 << MEMO_BITS, -1), np.zeros(1 << MEMO_BITS, bool)
 
     def _last_merge(self, text: str) -> tuple[int, ...] | None:
         """The two pieces last merged into this one; none for a character; null if merging doesn't end in it."""
@@ -77,25 +79,34 @@ class Vocabulary:
 
     def can_meet(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether no merge crosses the border between pieces a and b."""
-        keys, back = np.unique(a * self.n + b, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.known, keys), max(0, len(self.known) - 1))
-        new = keys[self.known[at] != keys] if len(self.known) else keys
-        if len(new):
-            fits = np.ones(len(new), bool)
-            for x, x_until in zip(self.right[0][new // self.n].T, self.right[1][new // self.n].T, strict=True):
-                for y, y_until in zip(self.left[0][new % self.n].T, self.left[1][new % self.n].T, strict=True):
-                    rows = np.flatnonzero(fits & (x >= 0) & (y >= 0))
-                    if not len(rows):
-                        break
-                    key = x[rows] * self.n + y[rows]
-                    k = np.minimum(np.searchsorted(self.pair, key), len(self.pair) - 1)
-                    rows, k = rows[self.pair[k] == key], k[self.pair[k] == key]
-                    when = np.maximum(self.rank[self.merged[k]], np.maximum(self._born(x[rows]), self._born(y[rows])))
-                    fits[rows[(when < x_until[rows]) & (when <= y_until[rows])]] = False
-            order = np.argsort(all_keys := np.concatenate((self.known, new)))
-            self.known, self.fits = all_keys[order], np.concatenate((self.fits, fits))[order]
-            at = np.searchsorted(self.known, keys)
-        return self.fits[at][back]
+        keys = a * self.n + b
+        slot = (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - MEMO_BITS)).view(np.int64)
+        missing = np.flatnonzero(self.known[slot] != keys)
+        out = self.fits[slot]
+        if len(missing):
+            new, back = np.unique(keys[missing], return_inverse=True)
+            fits = self._no_merge_between(new // self.n, new % self.n)
+            out[missing] = fits[back]
+            place = np.empty(len(new), np.int64)
+            place[back] = slot[missing]
+            self.known[place] = new
+            at = self.known[place] == new
+            self.fits[place[at]] = fits[at]
+        return out
+
+    def _no_merge_between(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        fits = np.ones(len(a), bool)
+        for x, x_until in zip(self.right[0][a].T, self.right[1][a].T, strict=True):
+            for y, y_until in zip(self.left[0][b].T, self.left[1][b].T, strict=True):
+                rows = np.flatnonzero(fits & (x >= 0) & (y >= 0))
+                if not len(rows):
+                    break
+                key = x[rows] * self.n + y[rows]
+                k = np.minimum(np.searchsorted(self.pair, key), len(self.pair) - 1)
+                rows, k = rows[self.pair[k] == key], k[self.pair[k] == key]
+                when = np.maximum(self.rank[self.merged[k]], np.maximum(self._born(x[rows]), self._born(y[rows])))
+                fits[rows[(when < x_until[rows]) & (when <= y_until[rows])]] = False
+        return fits
 
     def _born(self, part: np.ndarray) -> np.ndarray:
         return np.where(self.left[0][part, 1] >= 0, self.rank[part], -1.0)
