@@ -90,19 +90,30 @@ def pending_by_year(
     ).select(*keys, "months_pending", "months_count", "total_due")
 
 
+def for_every_society(ledger: DataFrame, found: DataFrame) -> DataFrame:
+    """``found`` with a row of zeros for each society of the ledger that it lacks.
+
+    ``found`` can then be computed from one period's files; only the society
+    column is read from the others.
+    """
+    values = [f for f in found.schema.fields if f.name != "society_id"]
+    zeros = ledger.select("society_id").distinct().select("society_id", *[F.lit(0).cast(f.dataType).alias(f.name) for f in values])
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in values]
+    return found.unionByName(zeros).groupBy("society_id").agg(*sums)
+
+
 def pending_grand_total(dues: DataFrame, year: int = 2024, rate: int = DEFAULT_RATE) -> DataFrame:
     """Per society: how many (flat, name) groups owe for the year and the total due.
 
     Every society with any dues row appears, with zeros when nothing is owed.
     """
     in_year = (F.col("year") == F.lit(int(year))) & _unpaid_occupied()
-    groups = dues.groupBy("society_id", "flat_number", "name").agg(
-        F.count_if(in_year).alias("n")
-    )
-    return groups.groupBy("society_id").agg(
-        F.count_if(F.col("n") > 0).alias("pending_flats"),
+    groups = dues.where(in_year).groupBy("society_id", "flat_number", "name").agg(F.count(F.lit(1)).alias("n"))
+    owing = groups.groupBy("society_id").agg(
+        F.count(F.lit(1)).alias("pending_flats"),
         (F.sum("n") * F.lit(rate)).cast(MONEY).alias("grand_total_due"),
-    ).select(
+    )
+    return for_every_society(dues, owing).select(
         "society_id", F.lit(str(int(year))).alias("period"), "pending_flats", "grand_total_due"
     )
 
@@ -112,12 +123,11 @@ def pending_totals(dues: DataFrame, month: str | None = "march 2024") -> DataFra
     cond = _unpaid_occupied()
     if month:
         cond = cond & Period(month=month).predicate()
-    zero = F.lit(0).cast(MONEY)
-    return dues.groupBy("society_id").agg(
-        F.count_if(cond).alias("pending_rows"),
-        F.coalesce(F.sum(F.when(cond, F.col("amount"))), zero).cast(MONEY).alias("amount_due_sum"),
-        F.coalesce(F.sum(F.when(cond, F.col("late_charges"))), zero).cast(MONEY).alias("late_charges_sum"),
-    )
+    return for_every_society(dues, dues.where(cond).groupBy("society_id").agg(
+        F.count(F.lit(1)).alias("pending_rows"),
+        F.sum("amount").cast(MONEY).alias("amount_due_sum"),
+        F.sum("late_charges").cast(MONEY).alias("late_charges_sum"),
+    ))
 
 
 def collection_counts(dues: DataFrame, period: Period = Period(year=2024)) -> DataFrame:
@@ -132,11 +142,11 @@ def collection_counts(dues: DataFrame, period: Period = Period(year=2024)) -> Da
         pending = F.count_distinct(F.when(unpaid, F.struct("flat_number", "name")))
     else:
         pending = F.count_if(unpaid)
-    return dues.groupBy("society_id").agg(
-        F.count_if(occ).alias("total_flats"),
-        F.count_if(occ & F.col("is_paid")).alias("paid_count"),
+    return for_every_society(dues, dues.where(occ).groupBy("society_id").agg(
+        F.count(F.lit(1)).alias("total_flats"),
+        F.count_if("is_paid").alias("paid_count"),
         pending.cast("bigint").alias("pending_count"),
-    )
+    ))
 
 
 def duplicate_month_rows(dues: DataFrame) -> DataFrame:

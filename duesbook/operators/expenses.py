@@ -15,6 +15,7 @@ from duesbook.functions.coerce import MONEY
 from duesbook.functions.formatting import one_decimal
 from duesbook.functions.months import is_canonical_month, month_index
 from duesbook.functions.periods import Period
+from duesbook.operators.dues import for_every_society
 
 DEFAULT_PERIOD = Period(year=2024)
 
@@ -40,10 +41,9 @@ def category_total(
 ) -> DataFrame:
     """Per society: spending on one category, matched ignoring case; 0 when none."""
     hit = period.predicate() & (F.lower("expense_type") == F.lower(F.lit(category)))
-    return expenses.groupBy("society_id").agg(
-        F.coalesce(F.sum(F.when(hit, F.col("amount"))), F.lit(0)).cast(MONEY).alias("total"),
-        F.count_if(hit).alias("rows"),
-    )
+    return for_every_society(expenses, expenses.where(hit).groupBy("society_id").agg(
+        F.sum("amount").cast(MONEY).alias("total"), F.count(F.lit(1)).alias("rows"),
+    ))
 
 
 def ranked_shares(expenses: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
