@@ -1,62 +1,109 @@
 """Passages that repeat across documents, exactly or with small edits.
 
-Documents are reduced to seeds: of every window of word sequences the one with
-the least hash, so that equal passages have equal seeds.  Each seed is matched
-with its first occurrence only (smallest document id), which keeps a passage of
-thousands of copies linear.  The matches of two documents are chained in order,
-with costs for gaps, through a Fenwick tree; then the words along each chain are
-aligned to find where the passage begins and ends.
+Every sequence of five words is a seed.  Each seed is matched with its first
+occurrence only (smallest document id), which keeps a passage of thousands of
+copies linear.  The matches of two documents
+are chained in order, with costs for gaps, through a Fenwick tree; then the words
+along each chain are aligned, further and further out, to find where the passage
+begins and ends.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duesbook import session
 from duesbook.llm import words
+from duesbook.llm.scratch import Scratch
 from duesbook.llm.sequences import equal_items
 
-#: Words in a seed, and seeds of which one is taken: any SEED_WORDS + WINDOW - 1 equal words share a seed.
-SEED_WORDS, WINDOW = 8, 16
+#: Words in a seed.
+SEED_WORDS = 5
 #: Words that a chain may skip, and words that a single aligned piece has at least.
 MAX_GAP, PIECE_WORDS = 32, 16
 #: What a word of a gap costs a chain; a seed earns 1.
 GAP_COST = 1 / 64
+#: Words aligned on each side of a chain at first, how many times as many each time that isn't enough, and how near to the edge it isn't.
+MARGIN, WIDER, EDGE = 64, 8, 16
+#: Words whose seeds are dealt out at once, and seeds that are matched at once in large inputs.
+BLOCK_WORDS, GROUP_SEEDS = 1 << 20, 1 << 20
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text, its seeds with their word positions, and two bytes for every word."""
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text, two bytes for every word."""
     for whole in batches:
         for b in words.blocks(whole, "text"):
             data, at = words.text_bytes(b.column("text"))
             hashes, _, _, row = words.word_hashes(data, at)
-            start = np.empty(0, np.int64)
-            value = words.shingle_hashes(hashes, SEED_WORDS)
-            if len(value):
-                # Sequences over the end of a text are no seeds.
-                ends = np.searchsorted(row, np.arange(len(value)), side="right")
-                valid = np.arange(len(value)) + SEED_WORDS <= row[ends]
-                value = np.where(valid, value, np.uint64(2**64 - 1))
-                padded = np.concatenate((value, np.full(WINDOW - 1, 2**64 - 1, np.uint64)))
-                start = np.unique(np.arange(len(value)) + np.lib.stride_tricks.sliding_window_view(padded, WINDOW).argmin(1))
-                start = start[valid[np.minimum(start, len(value) - 1)] & (start < len(value))]
-                # Of a sequence that goes on repeating, one is enough.
-                same = (value[start][1:] == value[start][:-1]) & (np.diff(start) < WINDOW)
-                start = start[np.concatenate(([True], ~same))[: len(start)]]
-            cut = np.searchsorted(start, row).astype(np.int32)
-            place = start - np.repeat(row[:-1], np.diff(cut))
             short = hashes.astype(np.uint16)
-            yield pa.record_batch(
-                [b.column("id"), pa.array([short[i:j].tobytes() for i, j in zip(row[:-1], row[1:], strict=True)], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(cut), pa.array(value[start].view(np.int64) if len(start) else [], pa.int64())),
-                 pa.ListArray.from_arrays(pa.array(cut), pa.array(place.astype(np.int32)))],
-                names=["id", "words", "seed", "place"],
-            )
+            yield pa.record_batch([b.column("id"), pa.array([short[i:j].tobytes() for i, j in zip(row[:-1], row[1:], strict=True)], pa.binary())], names=["id", "words"])
+
+
+def _pack(*columns: np.ndarray) -> bytes:
+    """Columns of numbers, compressed byte by byte."""
+    return pa.compress(b"".join(np.ascontiguousarray(c.view(np.uint8).reshape(len(c), -1).T).tobytes() for c in columns), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, n: int, kinds: list[type]) -> list[np.ndarray]:
+    sizes = [np.dtype(k).itemsize for k in kinds]
+    planes = np.frombuffer(pa.decompress(data, n * sum(sizes), "zstd", asbytes=True), np.uint8).reshape(-1, n)
+    return [np.ascontiguousarray(x.T).view(k).ravel() for x, k in zip(np.split(planes, np.cumsum(sizes)[:-1]), kinds, strict=True)]
+
+
+#: Seed, place, and document id less the one before it.
+PACKED = [np.uint32, np.uint32, np.int64]
+
+
+def _deal(n_groups: int):
+    """Deal the seeds of the texts to groups by their hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            ids, texts = b.column("id").to_numpy(), b.column("words").to_pylist()
+            total = np.cumsum([len(x) // 2 for x in texts])
+            for rows in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(total // BLOCK_WORDS)) + 1):
+                if len(rows):
+                    yield from deal([texts[k] for k in rows], ids[rows])
+
+    def deal(texts: list[bytes], ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+        length = np.array([len(x) // 2 for x in texts])
+        seed = words.shingle_hashes(words.mix(np.frombuffer(b"".join(texts), np.uint16).astype(np.uint64) + np.uint64(1)), SEED_WORDS)
+        text = np.repeat(np.arange(len(texts)), length)
+        at = np.flatnonzero(text[: len(seed)] == text[SEED_WORDS - 1 :]) if len(seed) else np.empty(0, np.int64)
+        if not len(at):
+            return
+        seed, text = seed[at], text[at]
+        place = at - (np.cumsum(length) - length)[text]
+        group = (seed % np.uint64(n_groups)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        begin = np.flatnonzero(np.diff(group[order], prepend=-1))
+        columns = [(seed >> np.uint64(32)).astype(np.uint32)[order], place.astype(np.uint32)[order], ids[text][order]]
+        end = np.append(begin[1:], len(order))
+        packed = [_pack(*(c[i:j] for c in columns[:2]), np.diff(columns[2][i:j], prepend=0)) for i, j in zip(begin.tolist(), end.tolist(), strict=True)]
+        yield pa.record_batch([pa.array(group[order][begin]), pa.array((end - begin).astype(np.int32)), pa.array(packed, pa.binary())], names=["group", "n", "seeds"])
+    return run
+
+
+def _match(table: pa.Table) -> pa.Table:
+    """Match the seeds of a group with their first occurrences."""
+    parts = [_unpack(x, n, PACKED) for x, n in zip(table.column("seeds").to_pylist(), table.column("n").to_pylist(), strict=True)]
+    seed, place, _ = (np.concatenate(c) for c in zip(*parts, strict=True))
+    ids = np.concatenate([np.cumsum(p[2]) for p in parts])
+    order = np.argsort(seed)
+    again = seed[order][1:] == seed[order][:-1]
+    order = order[np.append(again, False) | np.append(False, again)]  # others match nothing
+    order = order[np.lexsort((place[order], ids[order]))]
+    seed, place, ids = seed[order], place[order].astype(np.int32), ids[order]
+
+    _, where, which = np.unique(seed, return_index=True, return_inverse=True)
+    first = where[which]
+    own = np.flatnonzero(ids[first] < ids)
+    other = first[own]
+    return pa.table([pa.array(x) for x in (ids[own], ids[other], place[own], place[other])], names=["id", "first_id", "place", "first_place"])
 
 
 def chain(p0: list[int], p1: list[int], q0: list[int], q1: list[int], seeds: list[int]) -> list[list[int]]:
@@ -100,13 +147,16 @@ def chain(p0: list[int], p1: list[int], q0: list[int], q1: list[int], seeds: lis
 
 
 def _chain_all(table: pa.Table) -> pa.Table:
-    """Chains of all pairs of texts in a table that is ordered by pair and place."""
+    """Chains of all pairs of texts in a table that is ordered by pair."""
     a, b, p, q = (table.column(c).to_numpy() for c in ("id", "first_id", "place", "first_place"))
-    pair = np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
-    step, other = np.diff(p, prepend=0), np.diff(q, prepend=0)
-    new = np.flatnonzero(pair | (step != other) | (step > MAX_GAP))
+    pair = np.cumsum(np.concatenate(([False], (a[1:] != a[:-1]) | (b[1:] != b[:-1]))))
+    order = np.lexsort((p, p - q, pair))
+    a, b, p, q, pair = a[order], b[order], p[order], q[order], pair[order]
+    new = np.flatnonzero(np.concatenate(([True], (np.diff(pair) != 0) | (np.diff(p - q) != 0) | (np.diff(p) > MAX_GAP))))
     end = np.append(new[1:], len(p)) - 1
-    group = np.append(np.flatnonzero(pair[new]), len(new))
+    order = np.lexsort((q[new], p[new], pair[new]))
+    new, end = new[order], end[order]
+    group = np.append(np.flatnonzero(np.diff(pair[new], prepend=-1)), len(new))
     alone = group[:-1][np.diff(group) == 1]
     found = [np.stack((new[alone], end[alone]))]
     for i, j in zip(group[:-1].tolist(), group[1:].tolist(), strict=True):
@@ -115,7 +165,13 @@ def _chain_all(table: pa.Table) -> pa.Table:
             chains = chain(p[s].tolist(), p[e].tolist(), q[s].tolist(), q[e].tolist(), (e - s + 1).tolist())
             found.append(np.array([(s[c[0]], e[c[-1]]) for c in chains]).T)
     first, last = np.concatenate(found, axis=1)
-    return pa.table([pa.array(x) for x in (a[first], b[first], p[first], p[last], q[first], q[last])], names=["id", "first_id", "p0", "p1", "q0", "q1"])
+    order = np.lexsort((p[first], pair[first]))
+    first, last = first[order], last[order]
+    # Where the next chain of the same texts goes on, the one before it need not.
+    long = p[last] - p[first] + SEED_WORDS >= PIECE_WORDS
+    goes_on = (pair[first[1:]] == pair[first[:-1]]) & (np.abs(p[first[1:]] - p[last[:-1]]) <= 2 * SEED_WORDS) & long[1:] & long[:-1]
+    left, right = ~np.concatenate(([False], goes_on)), ~np.concatenate((goes_on, [False]))
+    return pa.table([pa.array(x) for x in (a[first], b[first], p[first], p[last], q[first], q[last], left, right)], names=["id", "first_id", "p0", "p1", "q0", "q1", "left", "right"])
 
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,34 +190,78 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _chain_all(held).to_batches()
 
 
-def align(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Begin and end of the part of `a` that `b` has too, the same in `b`, and the number of equal words in it.
-
-    Each equal word earns 1 and each word skipped between two of them costs 2; the part that earns most is taken.
-    """
-    if len(a) == len(b) and 2 * np.count_nonzero(a == b) > len(a):
-        i = j = np.flatnonzero(a == b)
-    else:
-        i, j = np.array(equal_items(a.tolist(), b.tolist()), np.int64).reshape(-1, 2).T
+def _best_part(i: np.ndarray, j: np.ndarray, cost: float) -> tuple[float, tuple[int, int, int, int, int]]:
     if not len(i):
-        return 0, 0, 0, 0, 0
+        return 0, (0, 0, 0, 0, 0)
     skipped = np.maximum(np.diff(i, prepend=i[0] - 1), np.diff(j, prepend=j[0] - 1)) - 1
-    total = np.arange(len(i)) - 2 * np.cumsum(skipped)
+    total = np.arange(len(i)) - cost * np.cumsum(skipped)
     least = np.minimum.accumulate(total)
     last = int(np.argmax(total - least))
     first = int(np.flatnonzero(total[: last + 1] == least[last])[-1])
-    return int(i[first]), int(i[last]) + 1, int(j[first]), int(j[last]) + 1, last - first + 1
+    return total[last] - least[last] + 1, (int(i[first]), int(i[last]) + 1, int(j[first]), int(j[last]) + 1, last - first + 1)
 
 
-def _align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        rows = []
-        for i, first, p, q, x, y in zip(*(b.column(c).to_pylist() for c in ("id", "first_id", "p", "q", "words", "first_words")), strict=True):
-            begin, end, first_begin, first_end, equal = align(np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16))
-            if equal >= PIECE_WORDS:
-                rows.append((i, p + begin, p + end, equal, first, q + first_begin, q + first_end))
-        columns = list(zip(*rows, strict=True)) or [()] * 7
-        yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["id", "begin", "end", "equal", "first_id", "first_begin", "first_end"])
+def align(a: np.ndarray, b: np.ndarray, shift: int = 0, cost: float = 2) -> tuple[int, int, int, int, int]:
+    """Begin and end of the part of `a` that `b` has too, the same in `b`, and the number of equal words in it.
+
+    Each equal word earns 1 and each word skipped between two of them costs `cost`; the part that earns most is taken,
+    either word by word with `b` read from `shift` on, or with words left out.
+    """
+    low, high = max(0, -shift), max(0, -shift, min(len(a), len(b) - shift))
+    i = np.flatnonzero(a[low:high] == b[low + shift : high + shift]) + low
+    gain, part = _best_part(i, i + shift, cost)
+    known = np.zeros(1 << 16, bool)
+    known[b] = True
+    if np.count_nonzero(known[a]) > gain:  # else no alignment earns more
+        i, j = np.array(equal_items(a.tolist(), b.tolist()), np.int64).reshape(-1, 2).T
+        other, with_gaps = _best_part(i, j, cost)
+        if other > gain:
+            return with_gaps
+    return part
+
+
+def _align_all(similarity: float, margin: int):
+    """Align the words around each chain; left and right tell where the piece may go on beyond them."""
+    strict = similarity / max(1 - similarity, 1e-3)  # what earns anything at this cost is similar enough
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(1 << 16, bool)
+        for batch in batches:
+            rows = []
+            names = ("id", "first_id", "p", "q", "p0", "p1", "q0", "q1", "left", "right", "words", "first_words")
+            for i, first, p, q, p0, p1, q0, q1, left, right, x, y in zip(*(batch.column(c).to_pylist() for c in names), strict=True):
+                a, b = np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16)
+                known[b] = True
+                total = np.cumsum(np.where(known[a], 1, -strict))
+                known[b] = False
+                # Without so many words of which enough are in the other text at all, there is no piece.
+                least = np.minimum.accumulate(np.append(0, total))[: max(0, len(a) - PIECE_WORDS + 1)]
+                for cost in (2, strict) if (total[PIECE_WORDS - 1 :] - least).max(initial=-1) > -1e-6 else ():
+                    begin, end, first_begin, first_end, equal = align(a, b, q0 - q - p0 + p, cost)
+                    if equal < PIECE_WORDS:
+                        break
+                    if equal >= similarity * max(end - begin, first_end - first_begin):
+                        left = left and p > 0 and q > 0 and min(begin, first_begin) < EDGE
+                        # Shorter than asked for: the text ends there.
+                        more = len(a) == p1 + SEED_WORDS + margin - p and len(b) == q1 + SEED_WORDS + margin - q
+                        right = right and more and min(len(a) - end, len(b) - first_end) < EDGE
+                        rows.append((i, p + begin, p + end, equal, first, q + first_begin, q + first_end, left, right))
+                        break
+            columns = list(zip(*rows, strict=True)) or [()] * 9
+            kinds = [pa.int64()] * 7 + [pa.bool_()] * 2
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["id", "begin", "end", "equal", "first_id", "first_begin", "first_end", "left", "right"])
+    return run
+
+
+def _pieces(chains: DataFrame, rows: DataFrame, similarity: float, margin: int) -> DataFrame:
+    for own, a, b, name in (("id", "p0", "p1", "words"), ("first_id", "q0", "q1", "first_words")):
+        # The same columns both times, so that Spark shuffles the words once.
+        spelled = rows.select(F.col("id").alias("text_id"), F.col("words").alias("all_words"))
+        begin = F.greatest(F.col(a) - margin, F.lit(0)).cast("int")
+        part = F.substring("all_words", 2 * begin + 1, (2 * (F.col(b) + SEED_WORDS + margin - begin)).cast("int"))
+        chains = chains.join(spelled, F.col(own) == F.col("text_id")).withColumns({a[0]: begin, name: part}).drop("text_id", "all_words")
+    schema = "id long, begin long, end long, equal long, first_id long, first_begin long, first_end long, left boolean, right boolean"
+    return chains.mapInArrow(_align_all(similarity, margin), schema)
 
 
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 50, similarity: float = 0.8) -> DataFrame:
@@ -171,31 +271,30 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     text, end not included), equal_words (words that the earlier documents have
     at their places) and earlier, an array of the earlier documents' id, begin
     and end.  Pieces of a passage that come from several documents are joined.
+    A passage is found if five words in a row are equal somewhere in it.
     Words are compared with A-Z in lower case.  Null texts and rows with a null
     id have no passages; rows that share an id count as one document.  Other
     columns are ignored.
     """
+    scratch = Scratch(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).where("id is not null and text is not null")
-    rows = session.materialize(texts.mapInArrow(_seeds, "id long, words binary, seed array<long>, place array<int>"), "passage-seeds")
-    seeds = rows.select("id", F.inline(F.arrays_zip("seed", "place")))
-    first = seeds.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last")).where("first.id < last")
-    matches = seeds.join(first, "seed").where("id > first.id").select("id", F.col("first.id").alias("first_id"), "place", F.col("first.place").alias("first_place"))
-    order = ["id", "first_id", "place", "first_place"]
-    chains = matches.repartition("id", "first_id").sortWithinPartitions(*order).mapInArrow(_chains, "id long, first_id long, p0 int, p1 int, q0 int, q1 int")
-
-    margin = WINDOW + SEED_WORDS
-    for own, a, b, name in (("id", "p0", "p1", "words"), ("first_id", "q0", "q1", "first_words")):
-        # The same columns both times, so that Spark shuffles the words once.
-        spelled = rows.select(F.col("id").alias("text_id"), F.col("words").alias("all_words"))
-        begin = F.greatest(F.col(a) - margin, F.lit(0))
-        part = F.substring("all_words", 2 * begin + 1, 2 * (F.col(b) + SEED_WORDS + margin - begin))
-        chains = chains.join(spelled, F.col(own) == F.col("text_id")).withColumns({a[0]: begin, name: part}).drop("text_id", "all_words")
-    pieces = chains.select("id", "first_id", "p", "q", "words", "first_words").mapInArrow(
-        _align_all, "id long, begin long, end long, equal long, first_id long, first_begin long, first_end long"
-    ).where(F.col("equal") >= similarity * F.greatest(F.col("end") - F.col("begin"), F.col("first_end") - F.col("first_begin")))
+    rows = scratch.write(texts.mapInArrow(_spell, "id long, words binary"), "passage-words")
+    n = rows.agg(F.sum(F.length("words"))).first()[0] or 0
+    n_groups = max(min(1024, 1 + n // 10_000), n // 2 // GROUP_SEEDS)
+    matches = rows.mapInArrow(_deal(n_groups), "group long, n int, seeds binary").groupBy("group").applyInArrow(_match, "id long, first_id long, place int, first_place int")
+    schema = "id long, first_id long, p0 int, p1 int, q0 int, q1 int, left boolean, right boolean"
+    chains = scratch.write(matches.repartition("id", "first_id").sortWithinPartitions("id", "first_id").mapInArrow(_chains, schema), "passage-chains")
+
+    margin, found = MARGIN, [scratch.write(_pieces(chains, rows, similarity, MARGIN), "passage-pieces")]
+    while not (more := found[-1].where("left or right")).isEmpty():
+        margin *= WIDER
+        longer = more.select("id", "first_id", F.col("begin").alias("p0"), (F.col("end") - SEED_WORDS).alias("p1"), F.col("first_begin").alias("q0"), (F.col("first_end") - SEED_WORDS).alias("q1"), "left", "right")
+        found.append(scratch.write(_pieces(longer, rows, similarity, margin), "passage-pieces"))
+    scratch.remove(rows, chains)
+    pieces = reduce(DataFrame.unionAll, found)
 
-    before = Window.partitionBy("id").orderBy("begin", "end", "first_id", "first_begin").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy("id").orderBy("begin", "end", "first_id", "first_begin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = Window.partitionBy("id").orderBy("begin", F.desc("end"), "first_id", "first_begin")
+    before, upto = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pieces = pieces.withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(-1)))
     # A piece adds the words behind those that earlier pieces have covered.
     pieces = pieces.withColumn("new_words", F.greatest(F.lit(0), F.least("equal", F.col("end") - F.col("reached"))))

@@ -48,3 +48,31 @@ def test_alignment():
     assert align(a, np.array([0, 0, 3, 4, 5, 5, 6, 7, 8], np.uint16)) == (2, 8, 2, 9, 6)
     assert align(a[:0], a) == (0, 0, 0, 0, 0)
     assert equal_items(list("xaab"), list("aaby")) == [(1, 0), (2, 1), (3, 2)]
+
+
+def made_up_words(seed, n):
+    r = random.Random(seed)
+    return ["".join(r.choice("abcdefgh") for _ in range(r.randint(3, 8))) for _ in range(n)]
+
+
+def spans(spark, texts):
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    return {(p.doc_id, p.begin, p.end): {e.id for e in p.earlier} for p in repeated_passages(df).collect()}
+
+
+def test_finds_passages_with_a_word_changed_in_every_few(spark):
+    texts, expected = {}, {}
+    for k, every in enumerate((6, 8, 9, 10, 11, 12)):
+        shared = made_up_words(k, every * (60 // every) + every - 1)
+        changed = [f"new{i}" if i % every == every - 1 else w for i, w in enumerate(shared)]
+        texts |= {2 * k: made_up_words(100 + k, 90) + shared + made_up_words(200 + k, 90), 2 * k + 1: made_up_words(300 + k, 70) + changed + made_up_words(400 + k, 80)}
+        expected[2 * k + 1, 70, 70 + len(shared)] = {2 * k}
+    assert spans(spark, texts) == expected
+
+
+def test_follows_a_passage_as_far_as_it_goes(spark):
+    # Earlier documents have every other 100 words of it, so only a part of its seeds leads to the one that has all.
+    shared = made_up_words(1, 900)
+    texts = {k: made_up_words(10 + k, 20) + shared[200 * k + 100 : 200 * k + 200] for k in range(4)}
+    texts |= {8: made_up_words(2, 30) + shared, 9: made_up_words(3, 40) + shared + made_up_words(4, 50)}
+    assert 8 in spans(spark, texts)[9, 40, 940]
