@@ -2,7 +2,8 @@
 
 Every sequence of five words is a seed.  Each seed is matched with its first
 occurrence only (smallest document id), which keeps a passage of thousands of
-copies linear.  The matches of two documents
+copies linear.  Seeds that repeat within a few words are numbered, so that a
+repeated line meets the same repetition elsewhere.  The matches of two documents
 are chained in order, with costs for gaps, through a Fenwick tree; then the words
 along each chain are aligned, further and further out, to find where the passage
 begins and ends.
@@ -24,6 +25,8 @@ from duesbook.llm.sequences import equal_items
 
 #: Words in a seed.
 SEED_WORDS = 5
+#: Seeds that come again within so many words are numbered, beginning anew after as many.
+REPEAT_WORDS = 50
 #: Words that a chain may skip, and words that a single aligned piece has at least.
 MAX_GAP, PIECE_WORDS = 32, 16
 #: What a word of a gap costs a chain; a seed earns 1.
@@ -44,6 +47,24 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([b.column("id"), pa.array([short[i:j].tobytes() for i, j in zip(row[:-1], row[1:], strict=True)], pa.binary())], names=["id", "words"])
 
 
+def number_repeats(value: np.ndarray, place: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How many times each value came before in its text, counting while it comes again within REPEAT_WORDS.
+
+    Counting begins anew every REPEAT_WORDS, so that a longer run of repetitions matches a shorter one all along.
+    """
+    if not len(value):
+        return np.empty(0, np.int64)
+    order = np.argsort(value ^ words.mix(text.astype(np.uint64) + np.uint64(1)), kind="stable")
+    v, t, p = value[order], text[order], place[order]
+    every = np.arange(len(p))
+    new = np.concatenate(([True], (v[1:] != v[:-1]) | (t[1:] != t[:-1]) | (np.diff(p) >= REPEAT_WORDS)))
+    part = (p - p[np.maximum.accumulate(np.where(new, every, 0))]) // REPEAT_WORDS
+    new[1:] |= part[1:] != part[:-1]
+    out = np.empty(len(p), np.int64)
+    out[order] = every - np.maximum.accumulate(np.where(new, every, 0))
+    return out
+
+
 def _pack(*columns: np.ndarray) -> bytes:
     """Columns of numbers, compressed byte by byte."""
     return pa.compress(b"".join(np.ascontiguousarray(c.view(np.uint8).reshape(len(c), -1).T).tobytes() for c in columns), "zstd", asbytes=True)
@@ -78,6 +99,7 @@ def _deal(n_groups: int):
             return
         seed, text = seed[at], text[at]
         place = at - (np.cumsum(length) - length)[text]
+        seed = words.mix(seed + number_repeats(seed, place, text).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         group = (seed % np.uint64(n_groups)).astype(np.int64)
         order = np.argsort(group, kind="stable")
         begin = np.flatnonzero(np.diff(group[order], prepend=-1))

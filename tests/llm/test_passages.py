@@ -76,3 +76,13 @@ def test_follows_a_passage_as_far_as_it_goes(spark):
     texts = {k: made_up_words(10 + k, 20) + shared[200 * k + 100 : 200 * k + 200] for k in range(4)}
     texts |= {8: made_up_words(2, 30) + shared, 9: made_up_words(3, 40) + shared + made_up_words(4, 50)}
     assert 8 in spans(spark, texts)[9, 40, 940]
+
+
+def test_finds_runs_of_a_repeated_line(spark):
+    line = made_up_words(1, 12)
+    middle = made_up_words(5, 60) + ["the"] * 300 + made_up_words(6, 60)
+    texts = {
+        1: made_up_words(2, 40) + line * 20 + made_up_words(3, 40), 2: made_up_words(4, 90) + line * 20 + made_up_words(7, 30), 3: line * 33 + made_up_words(8, 30),
+        4: made_up_words(9, 25) + middle, 5: middle + made_up_words(10, 25),
+    }
+    assert spans(spark, texts) == {(2, 90, 330): {1}, (3, 0, 396): {1}, (5, 0, 420): {4}}
