@@ -2,7 +2,9 @@
 
 Every sequence of five words is a seed.  Each seed is matched with its first
 occurrence only (smallest document id), which keeps a passage of thousands of
-copies linear.  Seeds that repeat within a few words are numbered, so that a
+copies linear.  So that frequent phrases don't hide a passage they are part of,
+each seed together with the one behind it is matched with the first occurrence
+of both, too.  Seeds that repeat within a few words are numbered, so that a
 repeated line meets the same repetition elsewhere.  The matches of two documents
 are chained in order, with costs for gaps, through a Fenwick tree; then the words
 along each chain are aligned, further and further out, to find where the passage
@@ -23,8 +25,8 @@ from duesbook.llm import words
 from duesbook.llm.scratch import Scratch
 from duesbook.llm.sequences import equal_items
 
-#: Words in a seed.
-SEED_WORDS = 5
+#: Words in a seed, and words from a seed to the one it is paired with: three words between them may differ.
+SEED_WORDS, PAIR_STEP = 5, 8
 #: Seeds that come again within so many words are numbered, beginning anew after as many.
 REPEAT_WORDS = 50
 #: Words that a chain may skip, and words that a single aligned piece has at least.
@@ -76,8 +78,8 @@ def _unpack(data: bytes, n: int, kinds: list[type]) -> list[np.ndarray]:
     return [np.ascontiguousarray(x.T).view(k).ravel() for x, k in zip(np.split(planes, np.cumsum(sizes)[:-1]), kinds, strict=True)]
 
 
-#: Seed, place, and document id less the one before it.
-PACKED = [np.uint32, np.uint32, np.int64]
+#: Seed, seed and the one behind it, place, and document id less the one before it.
+PACKED = [np.uint32, np.uint32, np.uint32, np.int64]
 
 
 def _deal(n_groups: int):
@@ -100,12 +102,15 @@ def _deal(n_groups: int):
         seed, text = seed[at], text[at]
         place = at - (np.cumsum(length) - length)[text]
         seed = words.mix(seed + number_repeats(seed, place, text).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        both = seed.copy()
+        paired = np.flatnonzero(text[:-PAIR_STEP] == text[PAIR_STEP:])
+        both[paired] = words.mix(seed[paired] * np.uint64(3) + seed[paired + PAIR_STEP])
         group = (seed % np.uint64(n_groups)).astype(np.int64)
         order = np.argsort(group, kind="stable")
         begin = np.flatnonzero(np.diff(group[order], prepend=-1))
-        columns = [(seed >> np.uint64(32)).astype(np.uint32)[order], place.astype(np.uint32)[order], ids[text][order]]
+        columns = [(seed >> np.uint64(32)).astype(np.uint32)[order], (both >> np.uint64(32)).astype(np.uint32)[order], place.astype(np.uint32)[order], ids[text][order]]
         end = np.append(begin[1:], len(order))
-        packed = [_pack(*(c[i:j] for c in columns[:2]), np.diff(columns[2][i:j], prepend=0)) for i, j in zip(begin.tolist(), end.tolist(), strict=True)]
+        packed = [_pack(*(c[i:j] for c in columns[:3]), np.diff(columns[3][i:j], prepend=0)) for i, j in zip(begin.tolist(), end.tolist(), strict=True)]
         yield pa.record_batch([pa.array(group[order][begin]), pa.array((end - begin).astype(np.int32)), pa.array(packed, pa.binary())], names=["group", "n", "seeds"])
     return run
 
@@ -113,18 +118,21 @@ def _deal(n_groups: int):
 def _match(table: pa.Table) -> pa.Table:
     """Match the seeds of a group with their first occurrences."""
     parts = [_unpack(x, n, PACKED) for x, n in zip(table.column("seeds").to_pylist(), table.column("n").to_pylist(), strict=True)]
-    seed, place, _ = (np.concatenate(c) for c in zip(*parts, strict=True))
-    ids = np.concatenate([np.cumsum(p[2]) for p in parts])
+    seed, both, place, _ = (np.concatenate(c) for c in zip(*parts, strict=True))
+    ids = np.concatenate([np.cumsum(p[3]) for p in parts])
     order = np.argsort(seed)
     again = seed[order][1:] == seed[order][:-1]
     order = order[np.append(again, False) | np.append(False, again)]  # others match nothing
     order = order[np.lexsort((place[order], ids[order]))]
-    seed, place, ids = seed[order], place[order].astype(np.int32), ids[order]
+    seed, both, place, ids = seed[order], both[order], place[order].astype(np.int32), ids[order]
 
-    _, where, which = np.unique(seed, return_index=True, return_inverse=True)
-    first = where[which]
-    own = np.flatnonzero(ids[first] < ids)
-    other = first[own]
+    def first(key: np.ndarray) -> np.ndarray:
+        _, where, which = np.unique(key, return_index=True, return_inverse=True)
+        return where[which]
+
+    one, two = first(seed), first(seed.astype(np.uint64) << np.uint64(32) | both)
+    a, b = np.flatnonzero(ids[one] < ids), np.flatnonzero((ids[two] < ids) & (one != two))
+    own, other = np.concatenate((a, b)), np.concatenate((one[a], two[b]))
     return pa.table([pa.array(x) for x in (ids[own], ids[other], place[own], place[other])], names=["id", "first_id", "place", "first_place"])
 
 

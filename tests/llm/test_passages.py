@@ -86,3 +86,14 @@ def test_finds_runs_of_a_repeated_line(spark):
         4: made_up_words(9, 25) + middle, 5: middle + made_up_words(10, 25),
     }
     assert spans(spark, texts) == {(2, 90, 330): {1}, (3, 0, 396): {1}, (5, 0, 420): {4}}
+
+
+def test_finds_passages_whose_phrases_earlier_documents_have_singly(spark):
+    texts, expected = {}, {}
+    for k in range(8):
+        shared = made_up_words(k, 60)
+        # Every five words in a row stand in one of these, but never more than twelve.
+        texts |= {10 * k + j: made_up_words(100 + 10 * k + j, 50) + shared[8 * j : 8 * j + 12] + made_up_words(200 + 10 * k + j, 50) for j in range(8)}
+        texts |= {100 + k: made_up_words(300 + k, 30) + shared + made_up_words(400 + k, 30), 200 + k: made_up_words(500 + k, 45) + shared + made_up_words(600 + k, 45)}
+        expected[200 + k, 45, 105] = {100 + k}
+    assert spans(spark, texts) == expected
