@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesbook.llm import jaccard, language, near_vectors, nearest, packing, pages, passages, pieces, urls
+from duesbook.llm import centroids, jaccard, language, near_vectors, nearest, packing, pages, passages, pieces, repeated_strings, urls, whitening
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,19 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     found = pieces.decode_texts(pieces.encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), model), model)
     restored = F.coalesce("decoded", F.lit("")) == F.translate(F.coalesce("text", F.lit("")), pieces.SPACE, " ")
     return found.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", restored.alias("restored"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the four components of largest variance, each scaled to variance 1."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with the nearest of 40 centroids after five rounds."""
+    return centroids.cluster_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that start earlier too, as a digest."""
+    left = repeated_strings.remove_repeated_strings(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
