@@ -13,21 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duesbook import session as S
 from duesbook.functions.periods import Period
-from duesbook.operators import audit, balance, dues, expenses, ingest, messages
+from duesbook.operators import audit, balance, dues, expenses, ingest, messages, receivables
 from duesbook.sources import snapshots, tables
+from duesbook.streaming import store
 
 
 def _dues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned dues ledger of ``data_dir``, ingested once per input version."""
-    return snapshots.ledger_snapshot(
+    """The cleaned dues ledger of ``data_dir``: the one that :func:`ledger_store` keeps
+    there, else that of the raw table, ingested once per input version."""
+    stored = store.read_ledger(spark, data_dir, "dues")
+    return stored if stored is not None else snapshots.ledger_snapshot(
         spark, tables.table_path(data_dir, "dues_rows"),
         lambda: ingest.clean_dues(tables.read_dues_rows(spark, data_dir)), snapshots.DUES_SCHEMA,
     )
 
 
 def _expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned expense ledger of ``data_dir``, ingested once per input version."""
-    return snapshots.ledger_snapshot(
+    """The cleaned expense ledger of ``data_dir``, stored or ingested as for dues."""
+    stored = store.read_ledger(spark, data_dir, "expenses")
+    return stored if stored is not None else snapshots.ledger_snapshot(
         spark, tables.table_path(data_dir, "expense_rows"),
         lambda: ingest.clean_expenses(tables.read_expense_rows(spark, data_dir)), snapshots.EXPENSES_SCHEMA,
     )
@@ -485,6 +489,37 @@ def question_tool_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.materialize(scored, "router-scores")
 
 
+# ---------------------------------------------------------------- accounts
+
+
+def ledger_store(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Keep both cleaned ledgers in ``folder`` and bring them up to date with ``data_dir``.
+
+    A later call with the same folder reads only new rows.  The ledger questions
+    of this module accept the folder in place of ``data_dir`` and then read the
+    stored ledgers.  Returns one row per ledger and workbook kept.
+    """
+    folder = folder or S.job_dir(spark, "ledger-store")
+    store.refresh(spark, data_dir, folder)
+    return store.stored_workbooks(spark, folder)
+
+
+def receivables_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge every flat the agreed fee per occupied month and settle the oldest charges first.
+
+    Writes the account entries and one balance per flat to a fresh job folder,
+    checks that the books balance, and returns the charges with their open part.
+    """
+    out = S.job_dir(spark, "receivables")
+    receivables.account_entries(_dues(spark, data_dir), tables.read_society_terms(spark, data_dir)).write.parquet(out + "/entries")
+    entries = spark.read.parquet(out + "/entries")
+    receivables.flat_balances(entries).write.parquet(out + "/balances")
+    wrong = receivables.unbalanced(spark.read.parquet(out + "/balances")).first()
+    if wrong:
+        raise ValueError(f"settled charges and advance differ from the credit of flat {wrong.flat_number} of society {wrong.society_id}")
+    return receivables.charges(entries)
+
+
 # ---------------------------------------------------------------- follow-up lists
 
 

@@ -65,12 +65,21 @@ REPLY_CHUNKS_SCHEMA = T.StructType([
     T.StructField("emitted_at", T.TimestampType()),
 ])
 
+SOCIETY_TERMS_SCHEMA = T.StructType([
+    T.StructField("term_id", T.LongType()),
+    T.StructField("society_id", T.LongType()),
+    T.StructField("effective_from", T.DateType()),
+    T.StructField("monthly_fee", T.LongType()),
+    T.StructField("due_day", T.LongType()),
+])
+
 SCHEMAS = {
     "dues_rows": DUES_ROWS_SCHEMA,
     "expense_rows": EXPENSE_ROWS_SCHEMA,
     "messages": MESSAGES_SCHEMA,
     "tool_calls": TOOL_CALLS_SCHEMA,
     "reply_chunks": REPLY_CHUNKS_SCHEMA,
+    "society_terms": SOCIETY_TERMS_SCHEMA,
 }
 
 
@@ -103,6 +112,11 @@ def read_reply_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reply_chunks")
 
 
+def read_society_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What societies decided about their fee and due day, one row per decision."""
+    return read_table(spark, data_dir, "society_terms")
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read one raw table of ``data_dir`` as a stream of its files, in file order.
 

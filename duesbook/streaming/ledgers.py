@@ -38,13 +38,15 @@ DUES_STORED = _stored_schema(snapshots.DUES_SCHEMA, ["month", "flat_number"])
 EXPENSES_STORED = _stored_schema(snapshots.EXPENSES_SCHEMA, ["month", "amount"])
 
 
-def _typed_dues_batch(raw: DataFrame) -> DataFrame:
+def typed_dues_batch(raw: DataFrame) -> DataFrame:
+    """Raw dues rows as they are stored: typed, with `kept` telling whether cleaning keeps them."""
     t = ingest.typed_dues(raw)
     kept = F.col("c_month").isNotNull() & F.col("c_flat_number").isNotNull()
     return t.select(*_stored_cols(DUES_STORED, t, kept))
 
 
-def _typed_expenses_batch(raw: DataFrame) -> DataFrame:
+def typed_expenses_batch(raw: DataFrame) -> DataFrame:
+    """Raw expense rows as they are stored."""
     t = ingest.typed_expenses(raw)
     kept = F.col("c_month").isNotNull()
     return t.select(*_stored_cols(EXPENSES_STORED, t, kept))
@@ -89,11 +91,11 @@ def merge_batch(batch_typed: DataFrame, table: str, schema: T.StructType, batch_
 
 
 def merge_dues_batch(batch_raw: DataFrame, table: str, batch_id: int = 0) -> DataFrame:
-    return merge_batch(_typed_dues_batch(batch_raw), table, DUES_STORED, batch_id)
+    return merge_batch(typed_dues_batch(batch_raw), table, DUES_STORED, batch_id)
 
 
 def merge_expenses_batch(batch_raw: DataFrame, table: str, batch_id: int = 0) -> DataFrame:
-    return merge_batch(_typed_expenses_batch(batch_raw), table, EXPENSES_STORED, batch_id)
+    return merge_batch(typed_expenses_batch(batch_raw), table, EXPENSES_STORED, batch_id)
 
 
 def dues_snapshot(spark: SparkSession, table: str, workbooks: DataFrame | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ def spark():
 def duck(sf: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ["dues_rows", "expense_rows", "messages", "tool_calls", "reply_chunks"]:
+    for t in ["dues_rows", "expense_rows", "messages", "tool_calls", "reply_chunks", "society_terms"]:
         path = os.path.join(data_dir(sf), f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
