@@ -112,3 +112,10 @@ def calendar_key(label: Column | str) -> Column:
     head = F.when(one, F.get(parts, 0)).otherwise(lab)
     idx = F.coalesce(F.try_element_at(_prefix_index_map(), head), F.lit(99))
     return F.struct(year_text.alias("year_text"), idx.alias("month_idx"), lab.alias("label"))
+
+
+def month_label(number: Column | str) -> Column:
+    """The canonical label of a month counted as year * 12 + month - 1."""
+    n = _c(number)
+    prefix = F.element_at(F.array(*map(F.lit, CANONICAL_PREFIXES)), (n % 12 + 1).cast("int"))
+    return F.concat(prefix, F.lit("_"), F.lpad(F.floor(n / 12).cast("string"), 4, "0"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duesbook import session as S
 from duesbook.functions.periods import Period
-from duesbook.operators import audit, balance, dues, expenses, ingest, messages, receivables
+from duesbook.operators import audit, balance, benchmarks, corrections, dues, expenses, gaps, ingest, messages, receivables
 from duesbook.sources import snapshots, tables
 from duesbook.streaming import store
 
@@ -520,6 +520,25 @@ def receivables_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.charges(entries)
 
 
+def delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.delivery_corrections(tables.read_dues_rows(spark, data_dir))
+
+
+def outdated_balance_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.outdated_balance_answers(
+        tables.read_tool_calls(spark, data_dir), _bound_calls(spark, data_dir),
+        tables.read_dues_rows(spark, data_dir), tables.read_expense_rows(spark, data_dir),
+    )
+
+
+def missing_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gaps.missing_month_rows(_dues(spark, data_dir))
+
+
+def spending_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return benchmarks.spending_benchmark(_dues(spark, data_dir), _expenses(spark, data_dir))
+
+
 # ---------------------------------------------------------------- follow-up lists
 
 
