@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duesbook import session as S
 from duesbook.functions.periods import Period
-from duesbook.operators import audit, balance, benchmarks, corrections, dues, expenses, gaps, ingest, messages, receivables
+from duesbook.operators import audit, balance, benchmarks, corrections, dues, expenses, gaps, ingest, messages, punctuality, receivables
 from duesbook.sources import snapshots, tables
 from duesbook.streaming import store
 
@@ -358,13 +358,12 @@ def incremental_expense_refresh(spark: SparkSession, data_dir: str, base: str |
 
 
 def thread_history_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Keep thread histories current from the message stream; return the latest rows."""
-    from duesbook.streaming import derived
+    """Keep thread histories current from the message stream; return one row per thread."""
+    from duesbook.streaming import histories
 
     base = base or S.job_dir(spark, "thread-stream")
-    updates = derived.thread_history_updates(tables.read_stream(spark, data_dir, "messages"))
-    derived.run_changelog(updates, base + "/table", base + "/checkpoint")
-    return derived.latest_rows(spark, base + "/table", ["thread_id"]).select("thread_id", "messages")
+    histories.keep_histories(tables.read_stream(spark, data_dir, "messages"), base)
+    return histories.stored_histories(spark, base)
 
 
 def assemble_replies_stream(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -479,6 +478,14 @@ def sql_functions(spark: SparkSession, data_dir: str, year: int = 2024) -> DataF
     return spark.sql(f"SELECT * FROM ledger_pending_year({int(year)}, 1000)")
 
 
+def sql_account_functions(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Every flat's summary with its society's arrears of a year, through the SQL functions."""
+    from duesbook.plans.sql import ACCOUNTS, register_sql_functions
+
+    register_sql_functions(spark, _dues(spark, data_dir), _expenses(spark, data_dir))
+    return spark.sql(ACCOUNTS.format(year=int(year)))
+
+
 def question_tool_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn question-to-tool routing from the chat logs (one thread in five
     held out), save the model to a job folder, and score the held-out questions."""
@@ -531,6 +538,17 @@ def outdated_balance_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nonpayment_risk(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Score every occupied flat and month of a year with a model of the months before it, saved to a job folder."""
+    from duesbook.plans.nonpayment import nonpayment_risk as run
+
+    return run(_dues(spark, data_dir), year, S.job_dir(spark, "nonpayment") + "/model")
+
+
+def on_time_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return punctuality.on_time_streaks(_dues(spark, data_dir), tables.read_society_terms(spark, data_dir))
+
+
 def missing_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.missing_month_rows(_dues(spark, data_dir))
 

@@ -123,8 +123,35 @@ FUNCTIONS = {
                      UNION ALL
                      SELECT society_id, NULL, CASE WHEN {_period()} THEN amount END FROM ledger_expenses_rows)
                GROUP BY society_id""",
+    "ledger_flat_summary": f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION ledger_flat_summary(s BIGINT, f BIGINT)
+        RETURNS TABLE (society_id BIGINT, flat_number BIGINT, name STRING, total_paid DECIMAL(18,2),
+                       months_count BIGINT)
+        RETURN SELECT society_id, flat_number,
+                      min_by(name, named_struct('m', {_MONTH_KEY}, 'w', workbook, 'r', sheet_row)),
+                      CAST(sum(amount) AS DECIMAL(18,2)), count(1)
+               FROM ledger_dues
+               WHERE (s = 0 OR society_id = s) AND (f = 0 OR flat_number = f)
+               GROUP BY society_id, flat_number""",
+    "ledger_grand_total": """
+        CREATE OR REPLACE TEMPORARY FUNCTION ledger_grand_total(s BIGINT, y BIGINT)
+        RETURNS TABLE (society_id BIGINT, period STRING, pending_flats BIGINT, grand_total_due DECIMAL(18,2))
+        RETURN SELECT society_id, CAST(y AS STRING), count_if(unpaid > 0),
+                      CAST(sum(unpaid) * 1000 AS DECIMAL(18,2))
+               FROM (SELECT society_id, flat_number, name, sum(missed) AS unpaid
+                     FROM (SELECT society_id, flat_number, name,
+                                  CASE WHEN NOT is_vacant AND NOT is_paid AND year = y THEN 1 ELSE 0 END AS missed
+                           FROM ledger_dues
+                           WHERE (s = 0 OR society_id = s) AND y <> 0)
+                     GROUP BY society_id, flat_number, name)
+               GROUP BY society_id""",
 }
 
+#: Every flat's account beside its society's arrears of a year.
+ACCOUNTS = """
+    SELECT f.*, g.pending_flats, g.grand_total_due
+    FROM ledger_flat_summary(0, 0) f JOIN ledger_grand_total(0, {year}) g ON f.society_id = g.society_id"""
+
 
 def register_sql_functions(spark: SparkSession, dues: DataFrame, expenses: DataFrame) -> list[str]:
     """Publish the ledgers as temporary views and define the ledger functions.

@@ -20,7 +20,7 @@ from __future__ import annotations
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,18 +55,28 @@ class Version(NamedTuple):
     folders: dict[int, str]
 
 
-def _matching(spark: SparkSession, pattern: str) -> list[str]:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(f.getPath().toString() for f in found or [])
 
 
+def newest_list(spark: SparkSession, home: str, schema: str) -> list[Row]:
+    """The rows of the newest complete list of folders under ``home``; none before the first."""
+    lists = [p.removesuffix("/_SUCCESS") for p in matching_paths(spark, f"{home}/versions/*/_SUCCESS")]
+    return spark.read.schema(schema).json(lists[-1]).collect() if lists else []
+
+
+def new_name(batch_id: int) -> str:
+    """A folder name of its own for each attempt, in the order of batches."""
+    return f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+
+
 def current_version(spark: SparkSession, folder: str, ledger: str) -> Version | None:
     """The newest complete version of a stored ledger, if there is any."""
-    lists = [p.removesuffix("/_SUCCESS") for p in _matching(spark, f"{folder}/{ledger}/versions/*/_SUCCESS")]
-    if not lists:
+    rows = newest_list(spark, f"{folder}/{ledger}", "batch long, buckets int, bucket int, name string")
+    if not rows:
         return None
-    rows = spark.read.schema("batch long, buckets int, bucket int, name string").json(lists[-1]).collect()
     return Version(rows[0].batch, rows[0].buckets, {r.bucket: r.name for r in rows if r.bucket is not None})
 
 
@@ -88,7 +98,7 @@ def _add_batch(folder: str, ledger: str, new_buckets: int, batch: DataFrame, bat
     rows = old.unionByName(_TYPED[ledger](batch).select(*schema.fieldNames())).distinct()
     latest = ingest.latest_loads(rows).select("workbook", F.col("load_id").alias("latest"))
     rows = rows.join(latest, "workbook").withColumns({"bucket": bucket, "current": F.col("load_id") == F.col("latest")}).drop("latest")
-    name = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    name = new_name(batch_id)
     # Rebalancing gives each bucket files of a sensible size, however uneven the buckets are.
     rows.hint("rebalance", "bucket").write.partitionBy("bucket", "current").parquet(f"{home}/rows/{name}")
     folders = version.folders | dict.fromkeys(touched, name)
@@ -135,5 +145,5 @@ def unused_folders(spark: SparkSession, folder: str) -> list[str]:
     for ledger in LEDGERS:
         version = current_version(spark, folder, ledger)
         needed = set(version.folders.values()) if version else set()
-        unused += [p for p in _matching(spark, f"{folder}/{ledger}/rows/*") if p.rsplit("/", 1)[-1] not in needed]
+        unused += [p for p in matching_paths(spark, f"{folder}/{ledger}/rows/*") if p.rsplit("/", 1)[-1] not in needed]
     return unused

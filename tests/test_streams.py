@@ -11,7 +11,7 @@ from duesbook.operators import dues as dues_ops
 from duesbook.operators import balance, ingest, messages
 from duesbook.plans import catalog
 from duesbook.sources import tables
-from duesbook.streaming import derived, ledgers
+from duesbook.streaming import derived, histories, ledgers
 
 from conftest import data_dir
 
@@ -80,14 +80,8 @@ def test_balance_and_pending_streams_equal_batch(spark, odd_dues):
 
 def test_conversation_streams_equal_batch(spark):
     src = tempfile.mkdtemp(prefix="src-")
-    split_table("messages", 4, src)
     split_table("reply_chunks", 4, src)
     base = tempfile.mkdtemp(prefix="msg-")
-    upd = derived.thread_history_updates(tables.read_stream(spark, src, "messages", 1))
-    derived.run_changelog(upd, base + "/t", base + "/ck1")
-    got = derived.latest_rows(spark, base + "/t", ["thread_id"]).select("thread_id", "messages")
-    same(got, messages.thread_history(tables.read_messages(spark, data_dir("odd"))))
-
     upd = derived.reply_updates(tables.read_stream(spark, src, "reply_chunks", 1))
     derived.run_changelog(upd, base + "/r", base + "/ck2")
     got = derived.latest_rows(spark, base + "/r", ["thread_id", "turn"]).select("thread_id", "turn", "reply", "chunks")
@@ -115,3 +109,30 @@ def test_refresh_of_a_folder_table_resumes_after_a_stop_inside_a_batch(spark, od
     split_table("dues_rows", 4, folder, 3)
     same(catalog.incremental_dues_refresh(spark, src, base), odd_dues)
     assert calls == [0, 1]
+
+
+def test_histories_store_each_message_once_and_merge_old_folders(spark, monkeypatch):
+    src, base = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="msg-")
+    split_table("messages", 5, src, 0, 4)
+    pq.write_table(pq.read_table(os.path.join(src, "messages-001.parquet")), os.path.join(src, "messages-003b.parquet"))
+    monkeypatch.setattr(histories, "MERGED_AT_ONCE", 2)
+    add, stops = histories.add_messages, [2]
+
+    def stopping(folder, batch, batch_id):
+        add(folder, batch, batch_id)
+        if batch_id in stops:
+            stops.remove(batch_id)
+            raise RuntimeError("stopped after writing, before the batch counts as done")
+
+    monkeypatch.setattr(histories, "add_messages", stopping)
+    with pytest.raises(Exception, match="stopped after writing"):
+        histories.keep_histories(tables.read_stream(spark, src, "messages", 1), base)
+    split_table("messages", 5, src, 4)
+    histories.keep_histories(tables.read_stream(spark, src, "messages", 1), base)
+    whole = messages.thread_history(tables.read_messages(spark, data_dir("odd")))
+    same(histories.stored_histories(spark, base), whole)
+    done, folders = histories._folders(spark, base)
+    assert done == 5 and sorted(size for size, _ in folders) == [1, 2]
+    stored = histories._read(spark, base, [name for _, name in folders])
+    assert stored.count() == stored.select("thread_id", "turn").distinct().count()
+    same(catalog.thread_history_stream(spark, data_dir("odd")), whole)
