@@ -20,7 +20,6 @@ shuffle carries typed values rather than raw text.
 from __future__ import annotations
 
 import datetime as _dt
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -288,44 +287,21 @@ FROM (
 """
 
 
-class LedgerSplit(NamedTuple):
-    """Kept and rejected rows of one cleaning pass over persisted typed rows."""
+def _split(typed: DataFrame, columns: list[str], raw_cells: list[str], reason: Column) -> DataFrame:
+    """Cleaned rows with why they are dropped, and, for those that are, their raw cells."""
+    rows = _distinct_typed(typed, columns, raw_cells).withColumn("reason", reason)
+    clean = [F.col("c_" + c if "c_" + c in rows.columns else c).alias(c) for c in columns]
+    raw = [F.when(F.col("reason").isNotNull(), F.col("r_" + c)).alias("raw_" + c) for c in raw_cells]
+    return rows.select(*clean, "reason", *raw)
 
-    kept: DataFrame
-    rejected: DataFrame
-    typed: DataFrame
 
-    def release(self) -> None:
-        """Drop the persisted typed rows once both outputs are written."""
-        self.typed.unpersist()
+def split_dues(raw: DataFrame) -> DataFrame:
+    """All current dues rows, cleaned; ``reason`` tells why a row is dropped and is null for those kept."""
+    reason = F.when(F.col("c_month").isNull(), F.lit("missing_month")).when(F.col("c_flat_number").isNull(), F.lit("bad_flat_number"))
+    return _split(typed_dues(considered_rows(raw)), DUES_COLUMNS, ["month", "flat_number"], reason)
 
 
-def split_dues(raw: DataFrame) -> LedgerSplit:
-    """Kept and rejected dues rows from one cleaning pass.
-
-    The typed rows are computed once and persisted for the two outputs; a
-    lost cached block is recomputed from its lineage.
-    """
-    typed = _distinct_typed(
-        typed_dues(considered_rows(raw)), DUES_COLUMNS, ["month", "flat_number"]
-    ).withColumn("_kept", _dues_kept()).persist()
-    kept = _typed_to_clean(typed.where("_kept"), DUES_COLUMNS)
-    reason = F.when(F.col("c_month").isNull(), F.lit("missing_month")).otherwise(F.lit("bad_flat_number"))
-    rejected = typed.where(~F.col("_kept")).select(
-        "society_id", "workbook", "load_id", "sheet_row", reason.alias("reason"),
-        F.col("r_month").alias("raw_month"), F.col("r_flat_number").alias("raw_flat_number"),
-    )
-    return LedgerSplit(kept, rejected, typed)
-
-
-def split_expenses(raw: DataFrame) -> LedgerSplit:
-    """Kept and rejected expense rows from one cleaning pass."""
-    typed = _distinct_typed(
-        typed_expenses(considered_rows(raw)), EXPENSE_COLUMNS, ["month", "amount"]
-    ).withColumn("_kept", F.col("c_month").isNotNull()).persist()
-    kept = _typed_to_clean(typed.where("_kept"), EXPENSE_COLUMNS)
-    rejected = typed.where(~F.col("_kept")).select(
-        "society_id", "workbook", "load_id", "sheet_row", F.lit("missing_month").alias("reason"),
-        F.col("r_month").alias("raw_month"), F.col("r_amount").alias("raw_amount"),
-    )
-    return LedgerSplit(kept, rejected, typed)
+def split_expenses(raw: DataFrame) -> DataFrame:
+    """All current expense rows, cleaned, as for dues."""
+    reason = F.when(F.col("c_month").isNull(), F.lit("missing_month"))
+    return _split(typed_expenses(considered_rows(raw)), EXPENSE_COLUMNS, ["month", "amount"], reason)

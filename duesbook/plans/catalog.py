@@ -45,14 +45,14 @@ def ingest_dues(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine of dropped rows to a fresh job folder, and return the snapshot."""
     raw = tables.read_dues_rows(spark, data_dir)
     out = S.job_dir(spark, "dues-ledger")
-    return snapshots.refresh_ledger(spark, ingest.split_dues(raw), out, snapshots.DUES_SCHEMA)
+    return snapshots.refresh_ledger(ingest.split_dues(raw), out, snapshots.DUES_SCHEMA)
 
 
 def ingest_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all expense deliveries into a year-partitioned snapshot plus quarantine."""
     raw = tables.read_expense_rows(spark, data_dir)
     out = S.job_dir(spark, "expense-ledger")
-    return snapshots.refresh_ledger(spark, ingest.split_expenses(raw), out, snapshots.EXPENSES_SCHEMA)
+    return snapshots.refresh_ledger(ingest.split_expenses(raw), out, snapshots.EXPENSES_SCHEMA)
 
 
 def rejected_dues_rows(spark: SparkSession, data_dir: str) -> DataFrame:

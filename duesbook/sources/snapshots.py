@@ -9,11 +9,11 @@ queries start from files, not from the cleaning plan.
 
 from __future__ import annotations
 
-import os
 import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DUES_SCHEMA = T.StructType([
@@ -58,21 +58,29 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return df.select(*[f.name for f in schema.fields])
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    rejected.write.mode("overwrite").parquet(path)
+def refresh_ledger(split: DataFrame, out_dir: str, schema: T.StructType) -> DataFrame:
+    """Write the snapshot and the quarantine of a cleaning pass in one go; return the snapshot.
+
+    ``split`` has the ledger's columns, ``reason`` (null for rows that are kept)
+    and the raw cells of dropped rows.  Both parts lie in ``out_dir``, partitioned
+    by year: see :func:`read_quarantine` for the dropped rows.
+    """
+    split.withColumn("kept", F.col("reason").isNull()).write.partitionBy("kept", "year").parquet(out_dir)
+    return _read_part(split.sparkSession, out_dir, True, schema)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str, raw_cells: list[str]) -> DataFrame:
+    """The rows that :func:`refresh_ledger` set aside, with the reason and their raw cells, for the society to fix."""
+    texts = [T.StructField(c, T.StringType()) for c in ("workbook", "reason", *("raw_" + c for c in raw_cells))]
+    keys = [T.StructField(c, T.LongType()) for c in ("society_id", "load_id", "sheet_row")]
+    found = _read_part(spark, out_dir, False, T.StructType([*keys, *texts]))
+    return found.select("society_id", "workbook", "load_id", "sheet_row", "reason", *("raw_" + c for c in raw_cells))
 
 
-def refresh_ledger(spark: SparkSession, split, out_dir: str, schema: T.StructType) -> DataFrame:
-    """Write a cleaning pass's snapshot and quarantine under ``out_dir``;
-    return the snapshot.  ``split`` has ``kept``, ``rejected`` and
-    ``release()`` (see :class:`duesbook.operators.ingest.LedgerSplit`)."""
-    snap = os.path.join(out_dir, "snapshot")
-    try:
-        write_snapshot(split.kept, snap)
-        write_quarantine(split.rejected, os.path.join(out_dir, "quarantine"))
-    finally:
-        split.release()
-    return read_snapshot(spark, snap, schema)
+def _read_part(spark: SparkSession, out_dir: str, kept: bool, schema: T.StructType) -> DataFrame:
+    """One part of a refreshed ledger; a part without rows has no folder, which the whole one's filter allows for."""
+    whole = spark.read.schema(T.StructType([*schema.fields, T.StructField("kept", T.BooleanType())])).parquet(out_dir)
+    return whole.where(F.col("kept") == kept).select(*schema.fieldNames())
 
 
 _LOCK = threading.Lock()

@@ -1,10 +1,16 @@
+import os
+import tempfile
+
 import pytest
 
+from duesbook import session
 from duesbook.operators import ingest
-from duesbook.sources import tables
+from duesbook.plans import catalog
+from duesbook.sources import snapshots, tables
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
 from conftest import data_dir, duck
+from test_streams import same
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -31,3 +37,21 @@ def test_kept_and_rejected_cover_considered_rows(spark):
     assert kept.intersect(rej).count() == 0
     assert kept.union(rej).count() == considered.count()
     assert kept.union(rej).distinct().count() == considered.count()
+
+
+@pytest.mark.parametrize("job, clean, rejected, cells", [
+    (catalog.ingest_dues, ingest.clean_dues, ingest.rejected_dues, ["month", "flat_number"]),
+    (catalog.ingest_expenses, ingest.clean_expenses, ingest.rejected_expenses, ["month", "amount"]),
+])
+def test_one_write_gives_snapshot_and_quarantine(spark, monkeypatch, job, clean, rejected, cells):
+    folder = os.path.join(tempfile.mkdtemp(prefix="ledger-"), "out")
+    monkeypatch.setattr(session, "job_dir", lambda *_: folder)
+    found = job(spark, data_dir("odd"))
+    read = tables.read_dues_rows if clean is ingest.clean_dues else tables.read_expense_rows
+    raw = read(spark, data_dir("odd"))
+    same(found, clean(raw))
+    dropped = snapshots.read_quarantine(spark, folder, cells)
+    assert not dropped.isEmpty()
+    same(dropped, rejected(raw))
+    plan = found.where("year = 2024")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "year" in plan.split("PartitionFilters")[1][:200]
