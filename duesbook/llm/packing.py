@@ -32,9 +32,7 @@ PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 @cache
 def _tokenizer(path: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    out = Tokenizer.from_file(path)
-    out.encode_special_tokens = True
-    return out
+    return Tokenizer.from_file(path)
 
 
 class WordEncoder:
@@ -138,47 +136,62 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(give: list[int], take: list[int], room: int) -> tuple[int, tuple[int, ...], tuple[int, ...]]:
-    """The lengths to exchange that fill most of `room`: a move, one for one, two for one or one for two."""
+def _offers(lengths: list[int], size: int) -> dict[int, tuple[int, ...]]:
+    """What a sequence can give in an exchange: one piece or two, by their total length."""
+    pairs = {a + b: (a, b) for k, a in enumerate(lengths) for b in lengths[k + 1 :] if a + b <= size}
+    return pairs | {n: (n,) for n in lengths}
+
+
+def _exchange(give: dict[int, tuple[int, ...]], bits: int, take: dict[int, tuple[int, ...]], room: int) -> tuple[int, tuple[int, ...], tuple[int, ...]]:
+    """The pieces to exchange that fill most of `room`: a move, one for one, two for one or one for two.
+
+    `bits` has a bit for each total that `give` offers, so that the best partner of
+    each total in `take` is found without trying them all.
+    """
     best: tuple[int, tuple[int, ...], tuple[int, ...]] = (0, (), ())
-    ones, others = sorted(set(give)), sorted(set(take))
-    again, others_again = ([n for n in one if x.count(n) > 1] for one, x in ((ones, give), (others, take)))
-    pairs = lambda one, twice: [(a, b) for k, a in enumerate(one) for b in one[k + 1 :]] + [(a, a) for a in twice]
-    theirs: dict[int, tuple[int, ...]] = {0: ()} | {y: (y,) for y in others}
-    ours: dict[int, tuple[int, ...]] = {a + b: (a, b) for a, b in pairs(ones, again)} | {x: (x,) for x in ones}
-    swaps = [(x, ours[x], y, theirs[y]) for x in ours for y in theirs]
-    swaps += [(x, (x,), a + b, (a, b)) for x in ones for a, b in pairs(others, others_again)]
-    for x, give_up, y, get in swaps:
-        if best[0] < x - y <= room and not (len(give_up) == 2 and not get):
-            best = (x - y, give_up, get)
+    for back, pieces in ({0: ()} | take).items():
+        fitting = (bits >> back + 1) & ((1 << room) - 1)
+        while (gain := fitting.bit_length()) > best[0]:
+            got = give[back + gain]
+            if len(got) + len(pieces) <= 3 and (pieces or len(got) == 1):
+                best = (gain, got, pieces)
+            fitting ^= 1 << gain - 1
     return best
 
 
 def local_search(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
-    """Fill underfull sequences from the emptiest one until no exchange gains or it is empty; then the next."""
+    """Exchange pieces between any two underfull sequences, each time filling the fuller one further.
+
+    The sum of squared fills grows with every exchange, and what empties is
+    dropped.  The search ends when no exchange is left, or when there are as few
+    sequences as the pieces' total length allows.
+    """
     fill = [sum(lengths[i] for i in b) for b in bins]
-    under = sorted((k for k in range(len(bins)) if fill[k] < size), key=lambda k: fill[k])
-    while len(under) > 1:
-        donor, gained = under[0], True
-        while gained and fill[donor]:
-            gained = False
-            for k in reversed(under[1:]):
-                if fill[k] == size or fill[k] < fill[donor]:
+    fewest = -(-sum(fill) // size)
+    offers = [_offers([lengths[i] for i in b], size) if f < size else {} for b, f in zip(bins, fill, strict=True)]
+    bits = [sum(1 << n for n in o) for o in offers]
+    used, changed = sum(f > 0 for f in fill), True
+    while changed and used > fewest:
+        changed = False
+        order = sorted((k for k in range(len(bins)) if 0 < fill[k] < size), key=lambda k: -fill[k])
+        for place, k in enumerate(order):
+            for other in reversed(order[place + 1 :]):
+                if not 0 < fill[other] <= fill[k] < size:
+                    continue
+                gain, got, given = _exchange(offers[other], bits[other], offers[k], size - fill[k])
+                if not gain:
                     continue
-                gain, give, take = _exchange([lengths[i] for i in bins[donor]], [lengths[i] for i in bins[k]], size - fill[k])
-                if gain:
-                    moved = [(donor, k, n) for n in give] + [(k, donor, n) for n in take]
-                    picked = []
-                    for a, b, n in moved:
-                        i = next(i for i in bins[a] if lengths[i] == n)
-                        bins[a].remove(i)
-                        picked.append((b, i))
-                    for b, i in picked:
-                        bins[b].append(i)
-                    fill[k], fill[donor], gained = fill[k] + gain, fill[donor] - gain, True
-                    if not fill[donor]:
-                        break
-        under = sorted((k for k in under[1:] if fill[k] < size), key=lambda k: fill[k])
+                for source, target, pieces in ((other, k, got), (k, other, given)):
+                    for n in pieces:
+                        i = next(i for i in bins[source] if lengths[i] == n)
+                        bins[source].remove(i)
+                        bins[target].append(i)
+                for j, change in ((k, gain), (other, -gain)):
+                    fill[j] += change
+                    offers[j] = _offers([lengths[i] for i in bins[j]], size)
+                    bits[j] = sum(1 << n for n in offers[j])
+                changed = True
+                used -= not fill[other]
     return [b for b in bins if b]
 
 

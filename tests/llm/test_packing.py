@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -15,9 +16,7 @@ SIZE = 128
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(FILE)
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(FILE)
 
 
 def pack(spark, rows):
@@ -59,6 +58,19 @@ def test_local_search_saves_a_sequence():
     assert sorted(i for b in bins for i in b) == list(range(6))
 
 
+def test_local_search_saves_sequences_on_random_lengths():
+    r, saved = random.Random(1), 0
+    for _ in range(200):
+        lengths = [r.randint(15, 60) for _ in range(60)]
+        before = len(best_fit(lengths, 100))
+        bins = local_search(best_fit(lengths, 100), lengths, 100)
+        assert sorted(i for b in bins for i in b) == list(range(60))
+        assert all(sum(lengths[i] for i in b) <= 100 for b in bins)
+        assert len(bins) <= before
+        saved += before - len(bins)
+    assert saved >= 10
+
+
 def test_equal_lengths_and_no_pieces():
     assert len(local_search(best_fit([5] * 9, 10), [5] * 9, 10)) == 5
     assert local_search(best_fit([], 10), [], 10) == []
