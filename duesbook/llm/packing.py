@@ -24,8 +24,8 @@ from tokenizers import Tokenizer
 from duesbook import session
 from duesbook.llm import words
 
-#: Pieces packed together in one task, and distinct words a worker remembers.
-GROUP_PIECES, REMEMBERED = 20_000, 1_500_000
+#: Pieces packed together in one task; distinct words a worker remembers, and their ids in all.
+GROUP_PIECES, REMEMBERED, REMEMBERED_IDS = 20_000, 1_000_000, 8_000_000
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -77,7 +77,7 @@ class WordEncoder:
         code, keys = pd.factorize(words.hash_spans(data, begin, end, fold=False))
         first = np.empty(len(keys), np.int64)
         first[code[::-1]] = np.arange(len(code))[::-1]
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > REMEMBERED or self.used > REMEMBERED_IDS:
             self.clear()
         keys = keys.tolist()
         new = [i for i, k in enumerate(keys) if k not in self.known]
@@ -90,9 +90,15 @@ class WordEncoder:
         return ids, total[np.searchsorted(begin, at)]
 
 
+@cache
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(path)
+
+
 def _pieces(path: str, size: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(path), np.array([end_id], "<u4").tobytes()
+        encoder, end = _encoder(path), np.array([end_id], "<u4").tobytes()
         for whole in batches:
             for b in words.blocks(whole, "text"):
                 ids, at = encoder.encode(b.column("text"))
