@@ -11,6 +11,7 @@ end of a word is what merging gives.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: Characters indexed at once, and distinct words a worker remembers.
-INDEX_CHARS, REMEMBERED = 200_000, 600_000
+#: Characters indexed at once; bytes that the words a worker remembers may take, and those of a word besides its text and ids.
+INDEX_CHARS, REMEMBERED, WORD_BYTES = 200_000, 100 << 20, 200
 #: Pairs of pieces whose answer is remembered, as a power of 2.
 MEMO_BITS = 20
 _START, _NONE, _NEVER = -1, -2, 2**31
@@ -119,7 +120,8 @@ class Encoder:
         self.width = self.names.dtype.itemsize // 4
         self.ends = np.array([v.text[i] + "\U0010ffff" for i in v.pieces])
         self.ids, self.lengths = np.array(v.pieces, np.int64), np.char.str_len(self.names)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def learn(self, words: list[str]) -> None:
         """Encode words that are new and remember them."""
@@ -161,12 +163,14 @@ class Encoder:
                 i = int(last[at])
                 ids += [i] if i >= 0 else [self.vocabulary.bytes[x] for x in reversed(chr(text[at - 1]).encode())]
                 at = int(came[at])
-            self.known[word] = tuple(ids[::-1])
+            self.known[word] = array("i", ids[::-1]).tobytes()
+            self.held += WORD_BYTES + 2 * n + 4 * len(ids)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         words = [re.findall(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.known.clear()
+            self.held = 0
         new, size = [], 0
         for word in set(chain.from_iterable(words)) - self.known.keys():
             new.append(word)
@@ -176,7 +180,7 @@ class Encoder:
                 new, size = [], 0
         if new:
             self.learn(new)
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, w)), np.int32) for w in words]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), np.int32) for w in words]
 
 
 @cache
