@@ -38,7 +38,6 @@ class Vocabulary:
         self.n = model.vocab_size()
         self.text = [model.id_to_piece(i) for i in range(self.n)]
         self.bytes = {int(self.text[i][1:-1], 16): i for i in range(self.n) if model.is_byte(i)}
-        self.silent = {i for i in range(self.n) if model.is_control(i)}
         usual = [i for i in range(self.n) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.id = {self.text[i]: i for i in usual}
         if any(re.search(f"[^{SPACE}]{SPACE}", self.text[i]) for i in usual):
@@ -190,9 +189,16 @@ def _encoder(path: str) -> Encoder:
 
 @cache
 def _spelled(path: str) -> list[bytes]:
-    v = Vocabulary(path)
-    as_byte = {i: bytes([x]) for x, i in v.bytes.items()}
-    return [b"" if i in v.silent else as_byte.get(i, v.text[i].replace(SPACE, " ").encode()) for i in range(v.n)]
+    """What each id stands for; decoding needs nothing else of the vocabulary."""
+    model = SentencePieceProcessor(model_file=path)
+
+    def spell(i: int) -> bytes:
+        if model.is_control(i):
+            return b""
+        text = model.id_to_piece(i)
+        return bytes([int(text[1:-1], 16)]) if model.is_byte(i) else text.replace(SPACE, " ").encode()
+
+    return [spell(i) for i in range(model.vocab_size())]
 
 
 def _replace(batch: pa.RecordBatch, name: str, new: pa.Array) -> pa.RecordBatch:
