@@ -77,10 +77,12 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, i
 
     Returns query_id, rank (from 1), the id column and score, ties to the smaller
     id.  Vectors that can't be compared (null, zero, not finite, of another
-    length) take no part.  A repeated row is a candidate once for each copy; a
+    length than most of `embeddings`) take no part.  A repeated row is a candidate once for each copy; a
     repeated query is answered once.  Other columns are ignored.
     """
-    base, asked = vectors.comparable(embeddings, id_column, vector_column), vectors.comparable(queries, id_column, vector_column).dropDuplicates(["id"])
+    length = vectors.usual_length(embeddings, id_column, vector_column)
+    base, asked = (vectors.comparable(x, id_column, vector_column, length) for x in (embeddings, queries))
+    asked = asked.dropDuplicates(["id"])
     blocks, chunks = 1 + base.count() // BLOCK, 1 + asked.count() // QUERIES
     spread = lambda rows, own, n_own, other, n_other, asks: rows.select(
         "*", F.pmod(F.xxhash64("id"), F.lit(n_own)).alias(own), F.lit(asks).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1).cast("long"))).alias(other)

@@ -63,3 +63,5 @@ def test_neighbours_have_high_recall_and_exact_scores(spark, made):
     few = nearest_neighbours(df.where("vec_id < 4 or vec_id > 9000"), df.where("vec_id = 0"), 10).collect()
     assert sorted(r.vec_id for r in few) == [1, 2, 3]
     assert nearest_neighbours(df.limit(0), df).collect() == []
+    # Queries that are mostly of another length than the table's vectors.
+    assert {r.query_id for r in nearest_neighbours(df, df.where("vec_id in (0, 9006, 9007)").unionAll(df.where("vec_id = 9007"))).collect()} == {0}
