@@ -68,15 +68,35 @@ def example_texts(formatted: DataFrame, conversation: str = "conv_id") -> DataFr
     return parts.select(F.col("c").alias(conversation), F.col("p").alias("position"), F.array_join("parts.formatted", "").alias("context"), "reply")
 
 
-def digest(formatted: DataFrame, conversation: str = "conv_id") -> DataFrame:
-    """Per conversation, what its formatted turns hold when read back: counts and checksums.
+def whole_conversations(formatted: DataFrame, conversation: str = "conv_id") -> DataFrame:
+    """One row per conversation: its formatted text, and its examples as places in that text.
 
-    A checksum needs the conversation's text in one row.
+    An example is context_chars, how many characters at the beginning are its
+    context, and reply_chars, how many behind these are the reply to train on.
     """
-    turn = F.struct("position", "trainable", F.concat("role", F.lit("\n"), "text", F.lit("\n")).alias("whole"), "text")
-    rows = read_turns(formatted).groupBy(conversation).agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.sum(F.length("formatted")).alias("formatted_chars"))
-    loss = F.array_join(F.filter("turns", lambda t: t["trainable"])["text"], "")
+    turn = F.struct("position", "formatted", "context_chars", "trainable")
+    rows = formatted.groupBy(conversation).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    example = lambda t: F.struct(t["context_chars"].alias("context_chars"), F.length(t["formatted"]).alias("reply_chars"))
+    return rows.select(conversation, F.array_join("turns.formatted", "").alias("formatted"), F.transform(F.filter("turns", lambda t: t["trainable"]), example).alias("examples"))
+
+
+def digest(conversations: DataFrame, conversation: str = "conv_id") -> DataFrame:
+    """Per conversation, what its text and examples hold when read back: counts and checksums.
+
+    The text is cut at the marks that end a turn.  A turn counts as trained on
+    if an example's context ends where the turn begins, and its reply where the
+    turn ends.  A checksum needs the conversation's text in one row.
+    """
+    cut = conversations.select(F.col(conversation).alias("c"), F.posexplode(F.split("formatted", "(?<=</s>)")).alias("position", "formatted")).where("formatted != ''")
+    so_far = Window.partitionBy("c").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    turns = read_turns(cut.withColumn("end", F.sum(F.length("formatted")).over(so_far)))
+    replies = conversations.select(F.col(conversation).alias("own"), F.explode("examples").alias("example")).select("own", "example.*")
+    ends = (F.col("end") - F.length("formatted") == F.col("context_chars")) & (F.col("end") == F.col("context_chars") + F.col("reply_chars"))
+    turns = turns.join(replies, F.col("c").eqNullSafe(F.col("own")) & ends, "left")
+    turn = F.struct("position", F.col("context_chars").isNotNull().alias("trained"), F.concat("role", F.lit("\n"), "text", F.lit("\n")).alias("whole"), "text")
+    rows = turns.groupBy("c").agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.max("end").alias("formatted_chars"))
+    loss = F.array_join(F.filter("turns", lambda t: t["trained"])["text"], "")
     return rows.select(
-        conversation, F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join("turns.whole", ""), 256).alias("turns_sha256"),
+        F.col("c").alias(conversation), F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join("turns.whole", ""), 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"), "formatted_chars",
     )

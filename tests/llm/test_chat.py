@@ -1,5 +1,7 @@
 import hashlib
 
+from pyspark.sql import functions as F
+
 from duesbook.llm import chat
 
 # Chat turns made up for the test.
@@ -24,7 +26,7 @@ def test_reads_back_every_turn_and_hides_marks_in_texts(spark):
 
 def test_digest(spark):
     sha = lambda x: hashlib.sha256(x.encode()).hexdigest()
-    found = {r.conv_id: r for r in chat.digest(formatted(spark)).collect()}
+    found = {r.conv_id: r for r in chat.digest(chat.whole_conversations(formatted(spark))).collect()}
     for conv in (1, 2, 3, 4, None):
         own = [(r or "", t or "") for c, _, r, t in TURNS if c == conv]
         loss = "".join(t for r, t in own if r == "assistant")
@@ -33,6 +35,15 @@ def test_digest(spark):
     assert not found
 
 
+def test_digest_reads_replies_where_examples_place_them(spark):
+    whole = chat.whole_conversations(formatted(spark)).where("conv_id = 1")
+    assert [len(r.examples) for r in whole.collect()] == [2]
+    moved = "transform(examples, e -> named_struct('context_chars', e.context_chars + 1, 'reply_chars', e.reply_chars))"
+    for changed in (moved, "slice(examples, 1, 1)"):
+        before, after = (chat.digest(x).first() for x in (whole, whole.withColumn("examples", F.expr(changed))))
+        assert before.turns_sha256 == after.turns_sha256 and before.loss_chars > after.loss_chars
+
+
 def test_every_reply_is_an_example_with_all_turns_before_it(spark):
     rows = formatted(spark)
     examples = {(r.conv_id, r.position): r for r in chat.example_texts(rows).collect()}
@@ -44,4 +55,4 @@ def test_every_reply_is_an_example_with_all_turns_before_it(spark):
 
 
 def test_empty_table(spark):
-    assert chat.digest(chat.format_turns(spark.createDataFrame([], SCHEMA))).collect() == []
+    assert chat.digest(chat.whole_conversations(chat.format_turns(spark.createDataFrame([], SCHEMA)))).collect() == []
