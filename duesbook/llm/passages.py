@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from duesbook.llm import words
 from duesbook.llm.scratch import Scratch
-from duesbook.llm.sequences import equal_items
+from duesbook.llm.sequences import equal_places
 
 #: Words in a seed, and words from a seed to the one it is paired with: three words between them may differ.
 SEED_WORDS, PAIR_STEP = 5, 8
@@ -108,7 +108,8 @@ def _deal(n_groups: int):
         group = (seed % np.uint64(n_groups)).astype(np.int64)
         order = np.argsort(group, kind="stable")
         begin = np.flatnonzero(np.diff(group[order], prepend=-1))
-        columns = [(seed >> np.uint64(32)).astype(np.uint32)[order], (both >> np.uint64(32)).astype(np.uint32)[order], place.astype(np.uint32)[order], ids[text][order]]
+        # 24 bits tell pairs of the same seed apart; more would only be shuffled.
+        columns = [(seed >> np.uint64(32)).astype(np.uint32)[order], (both >> np.uint64(40)).astype(np.uint32)[order], place.astype(np.uint32)[order], ids[text][order]]
         end = np.append(begin[1:], len(order))
         packed = [_pack(*(c[i:j] for c in columns[:3]), np.diff(columns[3][i:j], prepend=0)) for i, j in zip(begin.tolist(), end.tolist(), strict=True)]
         yield pa.record_batch([pa.array(group[order][begin]), pa.array((end - begin).astype(np.int32)), pa.array(packed, pa.binary())], names=["group", "n", "seeds"])
@@ -231,6 +232,22 @@ def _best_part(i: np.ndarray, j: np.ndarray, cost: float) -> tuple[float, tuple[
     return total[last] - least[last] + 1, (int(i[first]), int(i[last]) + 1, int(j[first]), int(j[last]) + 1, last - first + 1)
 
 
+def most_to_earn(a: np.ndarray, b: np.ndarray, cost: float) -> float:
+    """What no alignment of the texts exceeds, if each word skipped costs 2 or more.
+
+    One or two equal words alone earn less than the gap beside them costs.  So only words in
+    threes that `b` has too count, and what lies between these costs at least one word skipped.
+    """
+    threes = [(x[:-2] * np.uint32(0x9E3779B1) ^ x[1:-1] * np.uint32(0x85EBCA77) ^ x[2:] * np.uint32(0xC2B2AE3D)) * np.uint32(0x27D4EB2F) >> np.uint32(14) for x in (a.astype(np.uint32), b.astype(np.uint32))]
+    known = np.zeros(1 << 18, bool)
+    known[threes[1]] = True
+    covered = np.zeros(len(a), bool)
+    for k in range(3 if len(a) > 2 else 0):
+        covered[k : len(a) - 2 + k] |= known[threes[0]]
+    total = np.cumsum(np.where(covered, 1.0, np.where(np.append(False, covered[:-1]), -cost, 0.0)))
+    return max(2.0, (total - np.minimum.accumulate(np.append(0, total[:-1]))).max(initial=0))
+
+
 def align(a: np.ndarray, b: np.ndarray, shift: int = 0, cost: float = 2) -> tuple[int, int, int, int, int]:
     """Begin and end of the part of `a` that `b` has too, the same in `b`, and the number of equal words in it.
 
@@ -240,10 +257,8 @@ def align(a: np.ndarray, b: np.ndarray, shift: int = 0, cost: float = 2) -> tupl
     low, high = max(0, -shift), max(0, -shift, min(len(a), len(b) - shift))
     i = np.flatnonzero(a[low:high] == b[low + shift : high + shift]) + low
     gain, part = _best_part(i, i + shift, cost)
-    known = np.zeros(1 << 16, bool)
-    known[b] = True
-    if np.count_nonzero(known[a]) > gain:  # else no alignment earns more
-        i, j = np.array(equal_items(a.tolist(), b.tolist()), np.int64).reshape(-1, 2).T
+    if most_to_earn(a, b, cost) > gain:
+        i, j = equal_places(a, b)
         other, with_gaps = _best_part(i, j, cost)
         if other > gain:
             return with_gaps

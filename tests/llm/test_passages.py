@@ -3,8 +3,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from duesbook.llm.passages import align, chain, remove_passages, repeated_passages
-from duesbook.llm.sequences import equal_items
+from duesbook.llm.passages import _best_part, align, chain, most_to_earn, remove_passages, repeated_passages
+from duesbook.llm.sequences import equal_places
 
 
 def test_finds_exact_and_edited_passages_and_leaves_the_rest(spark):
@@ -47,7 +47,8 @@ def test_alignment():
     assert align(a, a) == (0, 9, 0, 9, 9)
     assert align(a, np.array([0, 0, 3, 4, 5, 5, 6, 7, 8], np.uint16)) == (2, 8, 2, 9, 6)
     assert align(a[:0], a) == (0, 0, 0, 0, 0)
-    assert equal_items(list("xaab"), list("aaby")) == [(1, 0), (2, 1), (3, 2)]
+    i, j = equal_places(np.array([9, 1, 1, 2]), np.array([1, 1, 2, 8]))
+    assert list(zip(i, j, strict=True)) == [(1, 0), (2, 1), (3, 2)]
 
 
 def made_up_words(seed, n):
@@ -97,3 +98,13 @@ def test_finds_passages_whose_phrases_earlier_documents_have_singly(spark):
         texts |= {100 + k: made_up_words(300 + k, 30) + shared + made_up_words(400 + k, 30), 200 + k: made_up_words(500 + k, 45) + shared + made_up_words(600 + k, 45)}
         expected[200 + k, 45, 105] = {100 + k}
     assert spans(spark, texts) == expected
+
+
+def test_no_alignment_earns_more_than_the_bound():
+    """Small random texts made up for the test, which share much; edited copies too."""
+    r = np.random.default_rng(5)
+    for _ in range(500):
+        a, b = (r.integers(0, r.integers(2, 9), r.integers(0, 40)).astype(np.uint16) for _ in range(2))
+        b = np.concatenate((b[:5], np.delete(a, r.integers(0, len(a), 2)), b[5:])) if len(a) else b
+        for cost in (2, 4):
+            assert _best_part(*equal_places(a, b), cost)[0] <= most_to_earn(a, b, cost)
