@@ -27,8 +27,8 @@ from duesbook.llm import words
 from duesbook.llm.components import connected_components
 from duesbook.llm.scratch import Scratch
 
-#: Postings that one index task holds, postings sent at once, and texts in one block of a cell.
-INDEX_POSTINGS, SEND_POSTINGS, BLOCK_TEXTS = 3_000_000, 1_500_000, 256
+#: Postings that one index task holds, those of the classes that one task collects, postings sent at once, and texts in one block of a cell.
+INDEX_POSTINGS, CLASS_POSTINGS, SEND_POSTINGS, BLOCK_TEXTS = 1_500_000, 3_000_000, 1_500_000, 256
 #: A shingle is common if it is in one of this many texts; at most so many times the mean set size are.
 COMMON_SHARE = 200
 
@@ -259,10 +259,10 @@ def jaccard_join(documents: DataFrame, id_column: str = "doc_id", text_column: s
     order = np.argsort(frequent.shingle.to_numpy(np.int64).view(np.uint64))
     common, common_n = frequent.shingle.to_numpy(np.int64).view(np.uint64)[order], frequent.n.to_numpy(np.int64)[order]
 
-    ranges = 1 + n_postings // INDEX_POSTINGS
+    ranges, buckets = 1 + n_postings // INDEX_POSTINGS, 1 + n_postings // CLASS_POSTINGS
     postings = texts.mapInArrow(_postings(shingle_words, ranges, common), "range long, keys binary, sizes binary, counts binary, shingles binary")
     shared = postings.groupBy("range").applyInArrow(
-        _shared(ranges, ranges, common, common_n), "bucket long, keys binary, sizes binary, counts binary, shingles binary, n binary"
+        _shared(ranges, buckets, common, common_n), "bucket long, keys binary, sizes binary, counts binary, shingles binary, n binary"
     )
     hopeful = shared.groupBy("bucket").applyInArrow(_hopeful(percent), "key long, size long, shingles binary, prefix array<long>")
     first = classes.where("first is not null").select("key", F.col("first").alias("id"), "copies")

@@ -36,7 +36,7 @@ GAP_COST = 1 / 64
 #: Words aligned on each side of a chain at first, how many times as many each time that isn't enough, and how near to the edge it isn't.
 MARGIN, WIDER, EDGE = 64, 8, 16
 #: Words whose seeds are dealt out at once, and seeds that are matched at once in large inputs.
-BLOCK_WORDS, GROUP_SEEDS = 1 << 20, 1 << 20
+BLOCK_WORDS, GROUP_SEEDS = 1 << 19, 1 << 20
 
 
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
