@@ -353,22 +353,28 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
 
 def _cut(text_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            data, at = words.text_bytes(b.column(text_column))
-            _, begin, end, row = words.word_hashes(data, at)
-            raw, texts = data.tobytes(), b.column(text_column).to_pylist()
-            for k, spans in enumerate(b.column("_spans").to_pylist()):
-                if spans:
-                    kept, done = [], int(at[k])
-                    for s in sorted(spans, key=lambda s: s["begin"]):
-                        i, j = row[k] + s["begin"], min(row[k] + s["end"], row[k + 1])
-                        if i < j:
-                            kept.append(raw[done : max(done, begin[i])])
-                            done = max(done, int(end[j - 1]))
-                    texts[k] = b"".join([*kept, raw[done : at[k + 1]]]).decode()
-            columns = dict(zip(b.schema.names, b.columns, strict=True)) | {text_column: pa.array(texts, pa.string())}
-            del columns["_spans"]
-            yield pa.record_batch(list(columns.values()), names=list(columns))
+        for whole in batches:
+            for b in words.blocks(whole, text_column):
+                columns = dict(zip(b.schema.names, b.columns, strict=True))
+                spans = columns.pop("_spans")
+                if spans.null_count < len(spans):
+                    columns[text_column] = without(b.column(text_column), spans.to_pylist())
+                yield pa.record_batch(list(columns.values()), names=list(columns))
+
+    def without(column: pa.Array, spans: list[list[dict] | None]) -> pa.Array:
+        data, at = words.text_bytes(column)
+        begin, end, row = words.word_places(data, at)
+        texts = column.to_pylist()
+        for k, own in enumerate(spans):
+            if own:
+                kept, done = [], int(at[k])
+                for s in sorted(own, key=lambda s: s["begin"]):
+                    i, j = row[k] + s["begin"], min(row[k] + s["end"], row[k + 1])
+                    if i < j:
+                        kept.append(data[done : max(done, begin[i])].tobytes())
+                        done = max(done, int(end[j - 1]))
+                texts[k] = b"".join([*kept, data[done : at[k + 1]].tobytes()]).decode()
+        return pa.array(texts, pa.string())
     return run
 
 

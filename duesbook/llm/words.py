@@ -85,11 +85,11 @@ def hash_spans(data: np.ndarray, begin: np.ndarray, end: np.ndarray, fold: bool
     return mix((running[end] - running[begin]) * _power(_INVERSE, len(data))[begin])
 
 
-def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first byte and end byte of every word, and where each row's words begin (one more entry than rows)."""
+def word_places(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end byte of every word, and where each row's words begin (one more entry than rows)."""
     if len(data) == 0:
         none = np.empty(0, np.int64)
-        return np.empty(0, np.uint64), none, none, np.zeros(len(at), np.int64)
+        return none, none, np.zeros(len(at), np.int64)
     word = ~_SPACE[data]
     edge = word.copy()
     edge[1:] &= ~word[:-1]
@@ -100,8 +100,13 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     stop[:-1] &= ~word[1:]
     lasts = at[1:][at[1:] > 0] - 1
     stop[lasts] = word[lasts]
-    end = np.flatnonzero(stop) + 1
-    return hash_spans(data, begin, end), begin, end, np.searchsorted(begin, at)
+    return begin, np.flatnonzero(stop) + 1, np.searchsorted(begin, at)
+
+
+def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word, and the word places as above."""
+    begin, end, row = word_places(data, at)
+    return hash_spans(data, begin, end), begin, end, row
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
