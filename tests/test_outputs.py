@@ -65,3 +65,12 @@ def test_question_router_accuracy_and_case_invariance(spark):
                                ("WHO HAS NOT PAID FOR MARCH 2024?",)], ["text"])
     preds = {r["predicted"] for r in routing.predict(model, q).collect()}
     assert len(preds) == 1
+
+
+def test_a_long_sheet_is_kept_compressed_while_it_grows():
+    sheet = xlsx.SheetRows()
+    for i in range(50_000):
+        sheet.add([str(i), "made-up text"])
+    assert len(sheet._rows) < 10_000 and sum(map(len, sheet._done)) < 1_500_000
+    back = xlsx.read_sheet(xlsx.encode_workbook([("Sheet", sheet)]), "Sheet")
+    assert [r for _, r in back] == [[str(i), "made-up text"] for i in range(50_000)]
