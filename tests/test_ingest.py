@@ -10,6 +10,7 @@ from duesbook.sources import snapshots, tables
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
 from conftest import data_dir, duck
+from edge_ledgers import dues_raw
 from test_streams import same
 
 
@@ -55,3 +56,12 @@ def test_one_write_gives_snapshot_and_quarantine(spark, monkeypatch, job, clean,
     same(dropped, rejected(raw))
     plan = found.where("year = 2024")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "year" in plan.split("PartitionFilters")[1][:200]
+
+
+def test_a_task_reads_few_of_a_ledgers_small_files(spark):
+    """However many files a ledger has, one task doesn't take in more and more of its rows."""
+    folder = tempfile.mkdtemp(prefix="many-files-")
+    rows = dues_raw(spark).limit(1).crossJoin(spark.range(0, 80, 1, 80)).drop("id")
+    rows.write.parquet(folder + "/dues_rows.parquet")
+    files = len(rows.sparkSession.read.parquet(folder + "/dues_rows.parquet").inputFiles())
+    assert files > 40 and tables.read_dues_rows(spark, folder).rdd.getNumPartitions() >= files
