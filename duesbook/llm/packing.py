@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,8 @@ from tokenizers import Tokenizer
 from duesbook import session
 from duesbook.llm import words
 
-#: Pieces packed together in one task; distinct words a worker remembers, and their ids in all.
-GROUP_PIECES, REMEMBERED, REMEMBERED_IDS = 20_000, 1_000_000, 8_000_000
+#: Pieces packed together in one task; distinct words a worker remembers, and their ids in all; words encoded at once.
+GROUP_PIECES, REMEMBERED, REMEMBERED_IDS, AT_ONCE = 20_000, 1_000_000, 8_000_000, 2_000
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -46,21 +47,24 @@ class WordEncoder:
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.used = np.empty(1 << 16, np.int32), 0
-        self.begin, self.length = np.empty(1 << 16, np.int64), np.empty(1 << 16, np.int64)
-
-    def _learn(self, keys: list[int], texts: list[str]) -> None:
-        for key, e in zip(keys, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
-            ids, k = e.ids, len(self.known)
-            if self.used + len(ids) > len(self.ids):
-                self.ids = np.resize(self.ids, max(2 * len(self.ids), self.used + len(ids)))
-            if k == len(self.begin):
-                self.begin, self.length = np.resize(self.begin, 2 * k), np.resize(self.length, 2 * k)
-            self.ids[self.used : self.used + len(ids)] = ids
-            self.begin[k], self.length[k] = self.used, len(ids)
-            self.used += len(ids)
-            self.known[key] = k
+        self.ids = np.empty(0, np.int32)
+        # By rising hash: the words known, and where their ids lie.
+        self.known, self.begin, self.length = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int32)
+
+    def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
+        """Encode words that are new; a few at a time, as the tokenizer's answers take far more memory than their ids."""
+        ids, length = [], []
+        for k in range(0, len(texts), AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[k : k + AT_ONCE], add_special_tokens=False)]
+            length.append(np.fromiter(map(len, found), np.int32, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(length[-1].sum())))
+        lengths = np.concatenate(length)
+        begin = len(self.ids) + np.cumsum(lengths, dtype=np.int64) - lengths
+        self.ids = np.concatenate((self.ids, *ids))
+        order = np.argsort(keys)
+        at = np.searchsorted(self.known, keys[order])
+        self.known = np.insert(self.known, at, keys[order])
+        self.begin, self.length = np.insert(self.begin, at, begin[order]), np.insert(self.length, at, lengths[order])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a text column, and where each row's begin (one more entry than rows)."""
@@ -77,13 +81,13 @@ class WordEncoder:
         code, keys = pd.factorize(words.hash_spans(data, begin, end, fold=False))
         first = np.empty(len(keys), np.int64)
         first[code[::-1]] = np.arange(len(code))[::-1]
-        if len(self.known) > REMEMBERED or self.used > REMEMBERED_IDS:
+        if len(self.known) > REMEMBERED or len(self.ids) > REMEMBERED_IDS:
             self.clear()
-        keys = keys.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
-        raw = data.tobytes()
-        self._learn([keys[i] for i in new], [raw[begin[j] : end[j]].decode() for j in first[new]])
-        word = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[code]
+        new = np.flatnonzero(np.searchsorted(self.known, keys) == np.searchsorted(self.known, keys, "right"))
+        if len(new):
+            raw = data.tobytes()
+            self._learn(keys[new], [raw[begin[j] : end[j]].decode() for j in first[new]])
+        word = np.searchsorted(self.known, keys)[code]
         length = self.length[word]
         total = np.concatenate(([0], np.cumsum(length)))
         ids = self.ids[np.repeat(self.begin[word] - total[:-1], length) + np.arange(total[-1])]

@@ -1,13 +1,15 @@
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from duesbook.llm.packing import best_fit, local_search, pack_documents
+from duesbook.llm.packing import WordEncoder, best_fit, local_search, pack_documents
 from made_up import documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -78,3 +80,18 @@ def test_equal_lengths_and_no_pieces():
 
 def test_empty_table(spark):
     assert pack(spark, []) == []
+
+
+def test_known_words_take_little_memory_and_keep_their_ids(tokenizer):
+    encoder = WordEncoder(FILE)
+    encoder.encode(pa.array(["warm up"]))
+    texts = [" ".join(f"w{i * 7919 % 100_003}" for i in range(k, k + 20_000)) for k in range(0, 100_000, 20_000)]
+    tracemalloc.start()
+    for text in texts:
+        encoder.encode(pa.array([text]))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 60 * 100_000
+    ids, at = encoder.encode(pa.array([texts[1], None, texts[0]]))
+    assert ids.tolist() == [i for t in (texts[1], texts[0]) for i in tokenizer.encode(t, add_special_tokens=False).ids]
+    assert at.tolist()[1] == at.tolist()[2]
