@@ -78,6 +78,28 @@ def test_balance_and_pending_streams_equal_batch(spark, odd_dues):
     same(job.result(spark), batch.select(*job.result(spark).columns))
 
 
+def files_below(folder: str) -> int:
+    return sum(f.endswith(".parquet") for _, _, names in os.walk(folder) for f in names)
+
+
+def many_workbooks(spark, n: int = 300):
+    """Made-up dues rows, one per society and workbook."""
+    return spark.range(n).selectExpr(
+        "id as society_id", "id as load_id", "timestamp'2024-05-01' as loaded_at", "concat('book', id) as workbook", "2L as sheet_row",
+        "'Jan 2024' as month", "'2024-01-05' as date", "'101' as flat_number", "'A Person' as name", "'0' as amount", "'0' as late_charges",
+    )
+
+
+def test_balance_stream_writes_fewer_files_than_workbooks(spark):
+    base = tempfile.mkdtemp(prefix="bal-")
+    d = many_workbooks(spark)
+    job = derived.BalanceStream(base)
+    e = d.selectExpr("*", "'Water' as expense_type", "'' as details", "'' as spend_by").limit(0)
+    job.on_batch(derived.tag_ledgers(d, e), 0)
+    assert job.result(spark).select("society_id").distinct().count() == 300
+    assert files_below(job.partials) < 100 and files_below(job.output) < 100
+
+
 def test_conversation_streams_equal_batch(spark):
     src = tempfile.mkdtemp(prefix="src-")
     split_table("reply_chunks", 4, src)
