@@ -100,6 +100,13 @@ def test_balance_stream_writes_fewer_files_than_workbooks(spark):
     assert files_below(job.partials) < 100 and files_below(job.output) < 100
 
 
+def test_arrears_stream_writes_fewer_files_than_workbooks(spark):
+    job = derived.PendingYearStream(tempfile.mkdtemp(prefix="arr-"))
+    job.on_batch(many_workbooks(spark), 0)
+    assert job.result(spark).count() == 300
+    assert files_below(job.partials) < 100 and files_below(job.output) < 100
+
+
 def test_conversation_streams_equal_batch(spark):
     src = tempfile.mkdtemp(prefix="src-")
     split_table("reply_chunks", 4, src)
