@@ -107,6 +107,14 @@ def test_arrears_stream_writes_fewer_files_than_workbooks(spark):
     assert files_below(job.partials) < 100 and files_below(job.output) < 100
 
 
+def test_refresh_takes_more_files_at_once_the_more_there_are(spark):
+    folder = tempfile.mkdtemp(prefix="many-")
+    os.mkdir(f"{folder}/dues_rows.parquet")
+    for i in range(40):
+        open(f"{folder}/dues_rows.parquet/{i}.parquet", "w").close()
+        assert tables.files_in_turn(spark, folder, "dues_rows") == max(1, (i + 1) // 10)
+
+
 def test_conversation_streams_equal_batch(spark):
     src = tempfile.mkdtemp(prefix="src-")
     split_table("reply_chunks", 4, src)
