@@ -4,6 +4,7 @@ import pytest
 
 from duesbook.functions.periods import Period
 from duesbook.operators import balance, dues, expenses, ingest
+from duesbook.plans import reports
 from duesbook.sources import snapshots, tables
 
 from conftest import data_dir
@@ -33,3 +34,11 @@ def test_amounts_are_read_from_one_year(ledgers, ask, capsys):
     assert any("2024" in scan for scan in scans)
     both = ledgers[0].select("society_id").union(ledgers[1].select("society_id")).distinct().count()
     assert df.count() in (both, ledgers[0].select("society_id").distinct().count(), ledgers[1].select("society_id").distinct().count())
+
+
+def test_reports_sum_ledger_rows_before_they_meet_the_periods_asked_for(spark):
+    rows = spark.sql("SELECT 1L AS society_id, 'p' AS pkey, 'Repairs' AS expense_type, 2.00BD AS amount, 0.00BD AS late_charges")
+    targets = spark.sql("SELECT 1L AS society_id, 'p' AS pkey, '2024' AS period UNION ALL SELECT 2L, 'p', '2024'")
+    lines = reports.balance_lines(rows, rows.unionByName(rows.selectExpr("3L AS society_id", "* EXCEPT (society_id)")), targets)
+    assert "LeftSemi" not in lines._jdf.queryExecution().analyzed().toString()
+    assert {r.society_id for r in lines.collect()} == {1, 2}
