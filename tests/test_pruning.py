@@ -36,6 +36,15 @@ def test_amounts_are_read_from_one_year(ledgers, ask, capsys):
     assert df.count() in (both, ledgers[0].select("society_id").distinct().count(), ledgers[1].select("society_id").distinct().count())
 
 
+def test_snapshot_has_few_files_for_each_year(spark, tmp_path):
+    made_up = spark.range(0, 400, 1, 8).selectExpr("id AS sheet_row", "2020 + id % 4 AS year")
+    snapshots.write_snapshot(made_up, str(tmp_path / "snapshot"))
+    assert len(list(tmp_path.glob("snapshot/year=*/*.parquet"))) == 4
+    split = made_up.selectExpr("*", "if(sheet_row < 200, 'missing_month', null) AS reason")
+    snapshots.refresh_ledger(split, str(tmp_path / "split"), made_up.schema)
+    assert len(list(tmp_path.glob("split/kept=*/year=*/*.parquet"))) == 8
+
+
 def test_reports_sum_ledger_rows_before_they_meet_the_periods_asked_for(spark):
     rows = spark.sql("SELECT 1L AS society_id, 'p' AS pkey, 'Repairs' AS expense_type, 2.00BD AS amount, 0.00BD AS late_charges")
     targets = spark.sql("SELECT 1L AS society_id, 'p' AS pkey, '2024' AS period UNION ALL SELECT 2L, 'p', '2024'")
