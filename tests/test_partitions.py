@@ -13,7 +13,7 @@ def test_partitions_follow_the_size_of_a_ledger(spark, monkeypatch):
     try:
         tables.read_dues_rows(spark, data_dir("sf0.001"))
         assert spark.conf.get(S._PARTITIONS, None) is None
-        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "4m"
         monkeypatch.setattr(S, "LEDGER_BYTES", 100)
         tables.read_dues_rows(spark, data_dir("sf0.001"))
         few = int(spark.conf.get(S._PARTITIONS))
